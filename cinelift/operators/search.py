@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cinelift.functions.text import clean_title, terms_of, tokens
 from cinelift.operators.skew import hot_keys, salted_join
+from cinelift.sources.store import commit_version, latest_version, new_version
 
 # Postings per slice of one term in the scoring join.
 POSTINGS_PER_SLICE = 50_000
@@ -192,3 +193,22 @@ def search(
     keys = keyed.select("key").distinct()
     ranked = top_k(similarities(keys, index), keys, movies, k, pad)
     return keyed.join(ranked, "key").select("text", "rank", "movie_id", "similarity")
+
+
+def store_index(index: TitleIndex, folder: str) -> str:
+    """Write vocabulary and postings as a new version and publish it when both are written."""
+    spark = index.vocabulary.sparkSession
+    version = new_version()
+    index.vocabulary.write.parquet(f"{folder}/{version}/vocabulary")
+    index.postings.write.parquet(f"{folder}/{version}/postings")
+    commit_version(spark, folder, version)
+    return version
+
+
+def load_index(spark, folder: str) -> TitleIndex:
+    """The newest published title index under folder."""
+    version = latest_version(spark, folder)
+    return TitleIndex(
+        spark.read.parquet(f"{folder}/{version}/vocabulary"),
+        spark.read.parquet(f"{folder}/{version}/postings"),
+    )

@@ -133,8 +133,8 @@ def title_vectors(spark: SparkSession, root: str) -> DataFrame:
 TITLE_VECTORS_SQL = f"WITH {INDEX_CTES} SELECT movie_id, term, tf, weight FROM post"
 
 
-def _search_sql_ctes(queries_cte: str, k: int, pad: bool) -> str:
-    """CTEs ending in `ranked` (qid, rank, movie_id, similarity) for queries (qid, text)."""
+def search_sql_ctes(queries_cte: str, k: int, pad: bool) -> str:
+    """CTEs ending in `found` (qid, rank, movie_id, similarity) for queries (qid, text)."""
     scored = (
         """all_scored AS (
   SELECT q.qid, m.movie_id, coalesce(s.similarity, 0.0) AS similarity
@@ -160,7 +160,7 @@ sims AS (
   FROM qvec JOIN post USING (term) GROUP BY qid, movie_id
 ),
 {scored},
-ranked AS (
+found AS (
   SELECT * FROM (
     SELECT qid, movie_id, similarity,
            CAST(row_number() OVER (PARTITION BY qid
@@ -173,13 +173,13 @@ ranked AS (
 def _title_search_sql(pad: bool) -> str:
     queries = "queries AS (SELECT query_id AS qid, stripped AS text FROM gate WHERE status = 'ok')"
     return f"""WITH {GATE_CTE},
-{_search_sql_ctes(queries, K, pad)}
+{search_sql_ctes(queries, K, pad)}
 SELECT g.query_id,
        CASE WHEN g.status = 'ok' AND r.rank IS NULL THEN 'not_found' ELSE g.status END
          AS status,
        r.rank, r.movie_id, m.title, m.genres, r.similarity
 FROM gate g
-LEFT JOIN ranked r ON r.qid = g.query_id
+LEFT JOIN found r ON r.qid = g.query_id
 LEFT JOIN movies m ON m.movie_id = r.movie_id"""
 
 
@@ -216,7 +216,7 @@ def query_title_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 QUERY_TITLE_SIMILARITY_SQL = f"""WITH {GATE_CTE},
-{_search_sql_ctes("queries AS (SELECT DISTINCT stripped AS qid, stripped AS text FROM gate WHERE status = 'ok')", K, False)}
+{search_sql_ctes("queries AS (SELECT DISTINCT stripped AS qid, stripped AS text FROM gate WHERE status = 'ok')", K, False)}
 SELECT qid AS query, movie_id, similarity FROM sims"""
 
 
@@ -231,8 +231,8 @@ def best_title_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 BEST_TITLE_MATCH_SQL = f"""WITH {GATE_CTE},
-{_search_sql_ctes("queries AS (SELECT query_id AS qid, stripped AS text FROM gate WHERE status = 'ok')", 1, True)}
-SELECT qid AS query_id, movie_id, similarity FROM ranked"""
+{search_sql_ctes("queries AS (SELECT query_id AS qid, stripped AS text FROM gate WHERE status = 'ok')", 1, True)}
+SELECT qid AS query_id, movie_id, similarity FROM found"""
 
 
 def title_self_search(spark: SparkSession, root: str) -> DataFrame:
@@ -245,10 +245,10 @@ def title_self_search(spark: SparkSession, root: str) -> DataFrame:
     return queries.join(found, "text").select("query_movie_id", "rank", "movie_id", "similarity")
 
 
-TITLE_SELF_SEARCH_SQL = f"""WITH {_search_sql_ctes(
+TITLE_SELF_SEARCH_SQL = f"""WITH {search_sql_ctes(
     "queries AS (SELECT movie_id AS qid, " + strip("title") + " AS text FROM movies "
     "WHERE title IS NOT NULL AND length(" + strip("title") + ") >= 3)", K, True)}
-SELECT qid AS query_movie_id, rank, movie_id, similarity FROM ranked"""
+SELECT qid AS query_movie_id, rank, movie_id, similarity FROM found"""
 
 
 def movie_display_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -266,18 +266,3 @@ SELECT movie_id,
        CASE WHEN genres IS NULL OR genres = '' OR genres = '(no genres listed)'
             THEN ['Uncategorized'] ELSE string_split(genres, '|') END AS genre_tags
 FROM movies"""
-
-
-def search_results_json(spark: SparkSession, root: str) -> DataFrame:
-    """The search endpoint's JSON document for every logged search."""
-    results = title_search(spark, root)
-    item = F.struct(
-        F.col("movie_id").alias("movieId"), F.col("title"), F.col("genres")
-    )
-    listed = results.groupBy("query_id").agg(
-        F.sort_array(
-            F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", item.alias("m"))))
-        ).alias("hits")
-    )
-    doc = F.struct(F.transform("hits", lambda h: h["m"]).alias("results"))
-    return listed.select("query_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("response"))
