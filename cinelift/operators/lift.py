@@ -38,6 +38,7 @@ class LiftParams:
     threshold: float = 0.10  # a candidate needs support strictly above this
     k: int = 10  # ranks kept per seed
     rows_per_slice: int = 200_000  # a key with more rows than this is split for joins
+    sketch_lg_k: int = 14  # log2 of HLL buckets for estimated audiences (~0.8% error)
 
 
 def movie_likes(ratings: DataFrame, min_rating: float = 4.0) -> DataFrame:
@@ -115,6 +116,41 @@ def candidate_audience(
     return n_cand.join(audience, "seed_id").select("seed_id", "n_candidates", "audience")
 
 
+def fan_sketches(likes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(movie_id, sketch): a mergeable distinct-count sketch of each movie's likers.
+
+    A sketch has a fixed maximum size however many users like the movie, so the blockbuster
+    costs no more than any other dense movie downstream.
+    """
+    return likes.groupBy("movie_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+
+
+def approx_fan_counts(likes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(movie_id, fans): estimated distinct likers per movie."""
+    return fan_sketches(likes, lg_k).select(
+        "movie_id", F.hll_sketch_estimate("sketch").alias("fans")
+    )
+
+
+def approx_candidate_audience(
+    candidates: DataFrame, likes: DataFrame, lg_k: int = 14
+) -> DataFrame:
+    """(seed_id, n_candidates, audience) with U estimated by merging candidates' sketches.
+
+    Instead of bringing every liker of every candidate (the blockbuster's likers once per
+    seed), each candidate brings one bounded sketch and the seed's union is estimated.
+    """
+    return (
+        candidates.select("seed_id", "movie_id")
+        .join(fan_sketches(likes, lg_k), "movie_id")
+        .groupBy("seed_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_candidates"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience"),
+        )
+    )
+
+
 def score_candidates(
     support: DataFrame, item_counts: DataFrame, audience: DataFrame
 ) -> DataFrame:
@@ -132,13 +168,23 @@ def score_candidates(
 
 
 def lift_scores(
-    likes: DataFrame, seeds: DataFrame, params: LiftParams = LiftParams()
+    likes: DataFrame,
+    seeds: DataFrame,
+    params: LiftParams = LiftParams(),
+    estimate_audience: bool = False,
 ) -> DataFrame:
-    """Score every candidate of every seed (before the top-k and the catalogue join)."""
+    """Score every candidate of every seed (before the top-k and the catalogue join).
+
+    With estimate_audience, U comes from merged sketches: every score of a seed shares the
+    same relative error, so the order within a seed is still exact.
+    """
     fans = seed_fans(seeds, likes)
     support = co_like_support(fans, likes, params.threshold, params.rows_per_slice)
     counts = item_like_counts(likes)
-    audience = candidate_audience(support, likes, counts, params.rows_per_slice)
+    if estimate_audience:
+        audience = approx_candidate_audience(support, likes, params.sketch_lg_k)
+    else:
+        audience = candidate_audience(support, likes, counts, params.rows_per_slice)
     return score_candidates(support, counts, audience)
 
 
@@ -175,7 +221,8 @@ def recommend(
     seeds: DataFrame,
     params: LiftParams = LiftParams(),
     exclude_seed: bool = False,
+    estimate_audience: bool = False,
 ) -> DataFrame:
     """(seed_id, rank, movie_id, title, genres, score) for every seed with kept rows."""
-    scores = lift_scores(likes, seeds, params)
+    scores = lift_scores(likes, seeds, params, estimate_audience)
     return with_catalogue(top_candidates(scores, params.k, exclude_seed), movies)

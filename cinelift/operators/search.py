@@ -108,12 +108,7 @@ def similarities(
 
     queries has one row per distinct key (a token sequence, see search_key).
     """
-    qtf = term_counts(
-        queries.select("key"), "key", terms_of(F.split(F.col("key"), " "))
-    ).where(F.col("term") != "")
-    qvec = unit_weights(qtf, index.vocabulary, "key").select(
-        "key", "term", F.col("weight").alias("wq")
-    )
+    qvec = query_vectors(queries, index)
     hot = hot_keys(index.vocabulary, "term", "df", rows_per_slice)
     pairs = salted_join(
         index.postings.select("movie_id", "term", F.col("weight").alias("wd")),
@@ -125,6 +120,43 @@ def similarities(
     return pairs.groupBy("key", "movie_id").agg(F.sum(F.col("wq") * F.col("wd")).alias("similarity"))
 
 
+def query_vectors(queries: DataFrame, index: TitleIndex) -> DataFrame:
+    """(key, term, wq): unit-length query vectors over the index's known terms."""
+    qtf = term_counts(
+        queries.select("key"), "key", terms_of(F.split(F.col("key"), " "))
+    ).where(F.col("term") != "")
+    return unit_weights(qtf, index.vocabulary, "key").select(
+        "key", "term", F.col("weight").alias("wq")
+    )
+
+
+def pruned_similarities(
+    queries: DataFrame, index: TitleIndex, postings_per_term: int = 1000
+) -> DataFrame:
+    """(key, movie_id, similarity) for candidates found in each term's best postings.
+
+    Candidates come only from the postings_per_term highest-weight postings of each query
+    term, which bounds the work of a common term; a movie reachable only through a dropped
+    posting is missed. Each candidate is then scored exactly over all shared terms, so every
+    returned similarity is the true one.
+    """
+    qvec = query_vectors(queries, index)
+    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col("movie_id"))
+    best_postings = (
+        index.postings.withColumn("pos", F.row_number().over(by_weight))
+        .where(F.col("pos") <= postings_per_term)
+        .select("term", "movie_id")
+    )
+    candidates = qvec.join(best_postings, "term").select("key", "movie_id").distinct()
+    return (
+        candidates.join(qvec, "key")
+        .join(index.postings.select("movie_id", "term", F.col("weight").alias("wd")),
+              ["movie_id", "term"])
+        .groupBy("key", "movie_id")
+        .agg(F.sum(F.col("wq") * F.col("wd")).alias("similarity"))
+    )
+
+
 def _rank_order(key: str) -> Window:
     return Window.partitionBy(key).orderBy(
         F.round("similarity", 9).desc(), F.col("movie_id").asc()
