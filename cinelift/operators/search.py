@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cinelift.functions.text import clean_title, terms_of, tokens
 from cinelift.operators.skew import hot_keys, salted_join
+from cinelift.session import cut_lineage
 from cinelift.sources.store import commit_version, latest_version, new_version
 
 # Postings per slice of one term in the scoring join.
@@ -121,19 +122,45 @@ def similarities(
 
 
 def query_vectors(queries: DataFrame, index: TitleIndex) -> DataFrame:
-    """(key, term, wq): unit-length query vectors over the index's known terms."""
+    """(qid, term, wq): unit-length query vectors over the index's known terms.
+
+    queries: (qid, key), one row per distinct key (a token sequence, see search_key).
+    """
     qtf = term_counts(
-        queries.select("key"), "key", terms_of(F.split(F.col("key"), " "))
+        queries.select("qid", "key"), "qid", terms_of(F.split(F.col("key"), " "))
     ).where(F.col("term") != "")
-    return unit_weights(qtf, index.vocabulary, "key").select(
-        "key", "term", F.col("weight").alias("wq")
+    return unit_weights(qtf, index.vocabulary, "qid").select(
+        "qid", "term", F.col("weight").alias("wq")
+    )
+
+
+def similarities(
+    queries: DataFrame, index: TitleIndex, rows_per_slice: int = POSTINGS_PER_SLICE
+) -> DataFrame:
+    """(qid, movie_id, similarity) for every query and movie sharing a term.
+
+    queries: (qid, key) with a compact numeric qid per distinct key, so the big aggregation
+    and the ranking hash and sort a long instead of a text that can run to thousands of
+    characters.
+    """
+    qvec = query_vectors(queries, index)
+    hot = hot_keys(index.vocabulary, "term", "df", rows_per_slice)
+    pairs = salted_join(
+        index.postings.select("movie_id", "term", F.col("weight").alias("wd")),
+        qvec,
+        "term",
+        hot,
+        spread_by="movie_id",
+    )
+    return pairs.groupBy("qid", "movie_id").agg(
+        F.sum(F.col("wq") * F.col("wd")).alias("similarity")
     )
 
 
 def pruned_similarities(
     queries: DataFrame, index: TitleIndex, postings_per_term: int = 1000
 ) -> DataFrame:
-    """(key, movie_id, similarity) for candidates found in each term's best postings.
+    """(qid, movie_id, similarity) for candidates found in each term's best postings.
 
     Candidates come only from the postings_per_term highest-weight postings of each query
     term, which bounds the work of a common term; a movie reachable only through a dropped
@@ -147,18 +174,18 @@ def pruned_similarities(
         .where(F.col("pos") <= postings_per_term)
         .select("term", "movie_id")
     )
-    candidates = qvec.join(best_postings, "term").select("key", "movie_id").distinct()
+    candidates = qvec.join(best_postings, "term").select("qid", "movie_id").distinct()
     return (
-        candidates.join(qvec, "key")
+        candidates.join(qvec, "qid")
         .join(index.postings.select("movie_id", "term", F.col("weight").alias("wd")),
               ["movie_id", "term"])
-        .groupBy("key", "movie_id")
+        .groupBy("qid", "movie_id")
         .agg(F.sum(F.col("wq") * F.col("wd")).alias("similarity"))
     )
 
 
-def _rank_order(key: str) -> Window:
-    return Window.partitionBy(key).orderBy(
+def _rank_order() -> Window:
+    return Window.partitionBy("qid").orderBy(
         F.round("similarity", 9).desc(), F.col("movie_id").asc()
     )
 
@@ -176,40 +203,53 @@ def lowest_ids(movies: DataFrame, k: int) -> Column:
 
 def top_k(
     sims: DataFrame,
-    keys: DataFrame,
+    queries: DataFrame,
     movies: DataFrame,
     k: int = 5,
     pad: bool = True,
 ) -> DataFrame:
-    """(key, rank, movie_id, similarity): the k best movies per key.
+    """(qid, rank, movie_id, similarity): the k best movies per query.
 
-    Order is similarity rounded to 9 decimals descending, then movie_id. With pad, keys with
-    fewer than k matches are filled with the lowest-id movies at similarity 0, which is what
-    ranking every movie would give: the k lowest ids always hold enough non-matches.
+    Order is similarity rounded to 9 decimals descending, then movie_id. With pad, queries
+    with fewer than k matches are filled with the lowest-id movies at similarity 0, which is
+    what ranking every movie would give: the k lowest ids always hold enough non-matches.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     best = (
-        sims.withColumn("rank", F.row_number().over(_rank_order("key")))
+        sims.withColumn("rank", F.row_number().over(_rank_order()))
         .where(F.col("rank") <= k)
         .drop("rank")
     )
     if pad:
-        fill = keys.select(
-            "key",
+        fill = queries.select(
+            "qid",
             F.explode(lowest_ids(movies, k)).alias("movie_id"),
             F.lit(0.0).alias("similarity"),
         )
-        best = best.unionByName(fill).groupBy("key", "movie_id").agg(
+        best = best.unionByName(fill).groupBy("qid", "movie_id").agg(
             F.max("similarity").alias("similarity")
         )
     return (
-        best.withColumn("rank", F.row_number().over(_rank_order("key")))
+        best.withColumn("rank", F.row_number().over(_rank_order()))
         .where(F.col("rank") <= k)
-        .select("key", "rank", "movie_id", "similarity")
+        .select("qid", "rank", "movie_id", "similarity")
     )
 
 
+def distinct_queries(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(texts_keyed (text, qid), queries (qid, key)) for a table with a ``text`` column.
+
+    Each distinct token sequence gets one numeric qid. The id table is checkpointed to the
+    shared folder, so every later use reads the same ids (and the lineage is cut).
+    """
+    keyed = texts.select("text", search_key("text").alias("key")).distinct()
+    queries = cut_lineage(
+        keyed.select("key").distinct().withColumn("qid", F.monotonically_increasing_id())
+    )
+    return keyed.join(queries, "key").select("text", "qid"), queries
+
+
 def search(
     texts: DataFrame,
     index: TitleIndex,
@@ -221,10 +261,9 @@ def search(
 
     Each distinct token sequence is scored once; results are joined back to the texts.
     """
-    keyed = texts.select("text", search_key("text").alias("key")).distinct()
-    keys = keyed.select("key").distinct()
-    ranked = top_k(similarities(keys, index), keys, movies, k, pad)
-    return keyed.join(ranked, "key").select("text", "rank", "movie_id", "similarity")
+    keyed, queries = distinct_queries(texts)
+    ranked = top_k(similarities(queries, index), queries, movies, k, pad)
+    return keyed.join(ranked, "qid").select("text", "rank", "movie_id", "similarity")
 
 
 def store_index(index: TitleIndex, folder: str) -> str:

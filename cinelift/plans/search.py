@@ -30,26 +30,23 @@ def gate_queries(requests: DataFrame) -> DataFrame:
 def answer_searches(
     gated: DataFrame, index: S.TitleIndex, movies: DataFrame, k: int = K, pad: bool = True
 ) -> DataFrame:
-    """(query_id, status, rank, movie_id, title, genres, similarity) for gated requests."""
-    ok = gated.where(F.col("status") == "ok").select("query_id", F.col("stripped").alias("text"))
-    found = S.search(ok.select("text"), index, movies, k, pad)
-    hits = ok.join(found, "text").join(
-        movies.select("movie_id", "title", "genres"), "movie_id"
-    )
-    cols = ["query_id", "status", "rank", "movie_id", "title", "genres", "similarity"]
-    answered = hits.select(F.lit("ok").alias("status"), *[c for c in cols if c != "status"])
-    missing = gated.join(hits.select("query_id").distinct(), "query_id", "left_anti").select(
-        "query_id",
-        F.when(F.col("status") == "ok", F.lit("not_found")).otherwise(F.col("status")).alias(
-            "status"
-        ),
-        F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("long").alias("movie_id"),
-        F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("genres"),
-        F.lit(None).cast("double").alias("similarity"),
+    """(query_id, status, rank, movie_id, title, genres, similarity) for gated requests.
+
+    One left join from the requests to the ranked results: an ok request without a result
+    becomes not_found, a too_short one keeps its status, each with one null row.
+    """
+    texts = gated.where(F.col("status") == "ok").select(F.col("stripped").alias("text"))
+    found = S.search(texts, index, movies, k, pad)
+    asked = gated.withColumn("text", F.when(F.col("status") == "ok", F.col("stripped")))
+    status = F.when(
+        (F.col("status") == "ok") & F.col("rank").isNull(), F.lit("not_found")
+    ).otherwise(F.col("status"))
+    return (
+        asked.join(found, "text", "left")
+        .join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
+        .select("query_id", status.alias("status"), "rank", "movie_id", "title", "genres",
+                "similarity")
     )
-    return answered.select(*cols).unionByName(missing)
 
 
 def _index(spark: SparkSession, root: str) -> tuple[S.TitleIndex, DataFrame]:
@@ -210,9 +207,9 @@ def query_title_similarity(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("stripped").alias("query"))
         .distinct()
     )
-    keyed = texts.select("query", S.search_key("query").alias("key"))
-    sims = S.similarities(keyed.select("key").distinct(), index)
-    return keyed.join(sims, "key").select("query", "movie_id", "similarity")
+    keyed, queries = S.distinct_queries(texts.select(F.col("query").alias("text")))
+    sims = S.similarities(queries, index)
+    return keyed.join(sims, "qid").select(F.col("text").alias("query"), "movie_id", "similarity")
 
 
 QUERY_TITLE_SIMILARITY_SQL = f"""WITH {GATE_CTE},

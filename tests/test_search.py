@@ -92,16 +92,15 @@ def test_vectors_have_unit_length(spark, sf001):
 def test_term_slicing_changes_nothing(spark, sf001):
     movies = spark.read.parquet(f"{sf001}/movies.parquet")
     index = S.build_index(movies)
-    keys = (
-        spark.read.parquet(f"{sf001}/search_requests.parquet")
-        .select(S.search_key("query").alias("key"))
-        .distinct()
+    texts = spark.read.parquet(f"{sf001}/search_requests.parquet").select(
+        F.col("query").alias("text")
     )
-    a = S.similarities(keys, index).select("key", "movie_id", F.round("similarity", 12))
-    b = S.similarities(keys, index, rows_per_slice=2).select(
-        "key", "movie_id", F.round("similarity", 12)
+    _, queries = S.distinct_queries(texts.where(F.col("text").isNotNull()))
+    a = S.similarities(queries, index).select("qid", "movie_id", F.round("similarity", 12))
+    b = S.similarities(queries, index, rows_per_slice=2).select(
+        "qid", "movie_id", F.round("similarity", 12)
     )
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(a.collect()) == sorted(b.collect())
 
 
 def test_title_terms_edge_cases(spark):
