@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelift.operators.skew import hot_keys, salted_join
+from cinelift.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -179,7 +180,9 @@ def lift_scores(
     same relative error, so the order within a seed is still exact.
     """
     fans = seed_fans(seeds, likes)
-    support = co_like_support(fans, likes, params.threshold, params.rows_per_slice)
+    # The candidates feed both the scores and the audience; storing them once keeps the
+    # quadratic fans-to-likes join from running twice.
+    support = cut_lineage(co_like_support(fans, likes, params.threshold, params.rows_per_slice))
     counts = item_like_counts(likes)
     if estimate_audience:
         audience = approx_candidate_audience(support, likes, params.sketch_lg_k)

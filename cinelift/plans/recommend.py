@@ -15,13 +15,16 @@ from cinelift.functions.text import clean_title
 from cinelift.operators import lift
 from cinelift.operators.lift import LiftParams
 from cinelift.plans.sqltext import LIKES_CTE, strip
+from cinelift.session import cut_lineage
 from cinelift.sources import tables
 
 PARAMS = LiftParams()
 
 
 def likes_of(spark: SparkSession, root: str, params: LiftParams = PARAMS) -> DataFrame:
-    return lift.movie_likes(tables.ratings(spark, root), params.min_rating)
+    """The like graph, stored once per job: every later step reads this compact table
+    instead of scanning and aggregating the ratings again."""
+    return cut_lineage(lift.movie_likes(tables.ratings(spark, root), params.min_rating))
 
 
 def checked_seed_requests(requests: DataFrame) -> DataFrame:
