@@ -40,6 +40,7 @@ class LiftParams:
     k: int = 10  # ranks kept per seed
     rows_per_slice: int = 200_000  # a key with more rows than this is split for joins
     sketch_lg_k: int = 14  # log2 of HLL buckets for estimated audiences (~0.8% error)
+    dense_likers: int = 100_000  # movies with this many likers join the audience as bitmaps
 
 
 def movie_likes(ratings: DataFrame, min_rating: float = 4.0) -> DataFrame:
@@ -98,23 +99,64 @@ def candidate_audience(
     likes: DataFrame,
     item_counts: DataFrame,
     rows_per_slice: int = 200_000,
+    dense_likers: int = 100_000,
 ) -> DataFrame:
-    """(seed_id, n_candidates, audience): U, the distinct users liking any candidate.
-
-    Every candidate brings all of its likers; movies with more than rows_per_slice likers are
-    split by user so the blockbuster's likers are spread over many tasks.
+    """(seed_id, n_candidates, audience): U, the distinct users liking any candidate. Exact.
+
+    A seed whose candidates are all ordinary movies brings their likers as rows (movies with
+    more than rows_per_slice likers are split by user across tasks) and counts distinct users.
+    A seed with a dense candidate (dense_likers or more likers, such as a blockbuster) would
+    bring that movie's likers once per seed; instead each dense movie's likers are stored once
+    as bitmaps of user ids (one bit per user, 32768 users per bitmap), the seed's other
+    candidates are folded into bitmaps too, and the seed's bitmaps are OR-ed and counted.
     """
-    hot = hot_keys(item_counts, "movie_id", "likers", rows_per_slice)
-    pairs = salted_join(
-        likes.select("user_id", "movie_id"),
-        candidates.select("seed_id", "movie_id"),
-        "movie_id",
-        hot,
-        spread_by="user_id",
-    )
-    audience = pairs.groupBy("seed_id").agg(F.count_distinct("user_id").alias("audience"))
     n_cand = candidates.groupBy("seed_id").agg(F.count(F.lit(1)).alias("n_candidates"))
-    return n_cand.join(audience, "seed_id").select("seed_id", "n_candidates", "audience")
+    # At most total likes / dense_likers movies qualify, so this list is safe to broadcast.
+    dense = F.broadcast(
+        item_counts.where(F.col("likers") >= dense_likers).select(
+            "movie_id", F.lit(True).alias("dense")
+        )
+    )
+    cand = candidates.select("seed_id", "movie_id").join(dense, "movie_id", "left")
+    dense_seeds = cand.where(F.col("dense")).select("seed_id").distinct()
+    hot = hot_keys(item_counts, "movie_id", "likers", rows_per_slice)
+
+    def liker_rows(c: DataFrame) -> DataFrame:
+        return salted_join(
+            likes.select("user_id", "movie_id"), c.select("seed_id", "movie_id"),
+            "movie_id", hot, spread_by="user_id",
+        )
+
+    plain = cand.join(dense_seeds, "seed_id", "left_anti")
+    plain_u = liker_rows(plain).groupBy("seed_id").agg(
+        F.count_distinct("user_id").alias("audience")
+    )
+
+    mixed = cand.join(dense_seeds, "seed_id", "left_semi")
+    bucket, bit = F.bitmap_bucket_number("user_id"), F.bitmap_bit_position("user_id")
+    dense_bitmaps = (
+        likes.join(dense.select("movie_id"), "movie_id")
+        .groupBy("movie_id", bucket.alias("bucket"))
+        .agg(F.bitmap_construct_agg(bit).alias("bits"))
+    )
+    from_dense = mixed.where(F.col("dense")).join(dense_bitmaps, "movie_id").select(
+        "seed_id", "bucket", "bits"
+    )
+    from_rest = (
+        liker_rows(mixed.where(F.col("dense").isNull()))
+        .groupBy("seed_id", bucket.alias("bucket"))
+        .agg(F.bitmap_construct_agg(bit).alias("bits"))
+    )
+    mixed_u = (
+        from_dense.unionByName(from_rest)
+        .groupBy("seed_id", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("users"))
+        .groupBy("seed_id")
+        .agg(F.sum("users").alias("audience"))
+    )
+    return n_cand.join(plain_u.unionByName(mixed_u), "seed_id").select(
+        "seed_id", "n_candidates", "audience"
+    )
 
 
 def fan_sketches(likes: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -187,7 +229,9 @@ def lift_scores(
     if estimate_audience:
         audience = approx_candidate_audience(support, likes, params.sketch_lg_k)
     else:
-        audience = candidate_audience(support, likes, counts, params.rows_per_slice)
+        audience = candidate_audience(
+            support, likes, counts, params.rows_per_slice, params.dense_likers
+        )
     return score_candidates(support, counts, audience)
 
 

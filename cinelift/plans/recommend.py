@@ -142,7 +142,9 @@ def candidate_audience(spark: SparkSession, root: str) -> DataFrame:
     fans = lift.seed_fans(_seeds(spark, root), likes)
     support = lift.co_like_support(fans, likes, PARAMS.threshold, PARAMS.rows_per_slice)
     counts = lift.item_like_counts(likes)
-    return lift.candidate_audience(support, likes, counts, PARAMS.rows_per_slice)
+    return lift.candidate_audience(
+        support, likes, counts, PARAMS.rows_per_slice, PARAMS.dense_likers
+    )
 
 
 CANDIDATE_AUDIENCE_SQL = (

@@ -99,6 +99,18 @@ def test_hot_key_slicing_changes_nothing(spark, sf001):
     assert plain.exceptAll(sliced).count() == 0 and sliced.exceptAll(plain).count() == 0
 
 
+@pytest.mark.parametrize("dense_likers", [1, 5, 30])
+def test_dense_bitmap_audience_is_exact(spark, sf001, dense_likers):
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    likes = lift.movie_likes(ratings)
+    seeds = spark.read.parquet(f"{sf001}/movies.parquet").select(
+        F.col("movie_id").alias("seed_id")
+    )
+    plain = lift.lift_scores(likes, seeds, LiftParams(dense_likers=10**9))
+    bitmaps = lift.lift_scores(likes, seeds, LiftParams(dense_likers=dense_likers))
+    assert sorted(plain.collect()) == sorted(bitmaps.collect())
+
+
 def test_nan_and_boundary_ratings(spark):
     rows = [(1, 1, 4.0), (1, 2, float("nan")), (1, 3, None), (1, 4, 4.5), (1, None, 5.0)]
     likes = lift.movie_likes(
