@@ -1,6 +1,5 @@
 """The CSV readers return the tables they were written from (written here with Spark)."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from cinelift.plans.ingest import ingest_catalog, ingest_ratings

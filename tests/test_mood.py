@@ -1,7 +1,6 @@
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelift.operators import completion as C
 from cinelift.plans import mood as M
