@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs that write need it set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder: spark.checkpoint.dir, else the context's checkpoint folder,
+    else a folder in the warehouse, which all executors reach as well."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for stored tables"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return root.rstrip("/")
 
 
