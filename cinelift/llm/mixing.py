@@ -67,20 +67,16 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, flatten: float = FLAT
     named copy is replaced.
     """
     docs = docs.drop("copy")
-    steps = poisson_steps(repetition_rates(docs, weights, flatten))
-    steps = steps.select(F.col("source").alias("_source"), "steps")
+    steps = poisson_steps(repetition_rates(docs, weights, flatten)).select("source", "steps")
     # 52 bits of the hash as a number from 0 to 1, both excluded.
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    times = F.size(F.filter("steps", lambda p: p <= F.col("_draw")))
-    counted = (
-        docs.withColumn("_draw", draw)
-        .join(steps, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_times", times)
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("own"), draw.alias("draw"))
+    copies = rows.join(steps, F.col("own").eqNullSafe(F.col("source"))).select(
+        "row", "draw", F.size(F.filter("steps", lambda p: p <= F.col("draw"))).alias("times")
     )
-    copies = counted.where("_times > 0").withColumn("copy", F.explode(F.expr("sequence(0, _times - 1)")))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "_draw", "copy")
-    shuffled = copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-    return shuffled.select(*docs.columns, "copy")
+    each = copies.where("times > 0").select("row", "draw", F.expr("explode(sequence(0, times - 1))").alias("copy"))
+    order = F.xxhash64(F.lit(seed + 1), "draw", "copy").alias("order")
+    return each.select("row", "copy", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,7 +67,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def limits(measured: DataFrame, min_group: int = MIN_GROUP, reach: float = REACH) -> DataFrame:
-    """(lang, source, low_*, high_*): limits of each measure per language and source."""
+    """(lang, source, limits): low and high limit of each measure per language and source."""
     names = [name for name, *_ in MEASURES]
     own = cut_lineage(
         measured.where("n_words > 0").groupBy("lang", "source")
@@ -91,41 +91,37 @@ def limits(measured: DataFrame, min_group: int = MIN_GROUP, reach: float = REACH
         spread = reach * F.greatest(high - low, F.lit(least))
         bounds.append((high + spread).alias(f"high_{name}"))
         bounds.append((low - spread if side == "both" else F.lit(float("-inf"))).alias(f"low_{name}"))
-    return groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *bounds)
+    return groups.select("lang", "source", F.struct(*bounds).alias("limits"))
 
 
-def judge(docs: DataFrame, min_group: int = MIN_GROUP, reach: float = REACH, drop: tuple[str, ...] = ()) -> DataFrame:
-    """docs (without the columns in drop) with counts, measures, base_failed and kept.
+def judge(docs: DataFrame, carry: Column, min_group: int = MIN_GROUP, reach: float = REACH) -> DataFrame:
+    """One row per row of docs: `row` (what carry selects from it), lang, source, the counts and
+    measures of its text, base_failed and kept.
 
     base_failed: too few words or too many repeated ones. kept: false for those, else whether all
     measures are within the limits of the document's language and source. Null languages and
-    sources are groups like any other. Repeated rows are judged alike, an empty table gives an
-    empty result, columns of docs that have the name of a count or measure are replaced.
+    sources are groups like any other. Null and empty texts have no words and fail. Repeated rows
+    are judged alike, an empty table gives an empty result, other columns are ignored.
     """
-    counts = ["n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines"]
-    measured = cut_lineage(measure(docs.drop(*counts)).drop(*drop))
-    bounds = limits(measured, min_group, reach)
+    measured = cut_lineage(measure(docs.select(carry.alias("row"), "text", "lang", "source")).drop("text"))
+    bounds = limits(measured, min_group, reach).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     within = F.lit(True)
     for name, *_ in MEASURES:
-        within &= F.coalesce(F.col(name).between(F.col(f"low_{name}"), F.col(f"high_{name}")), F.lit(True))
+        within &= F.coalesce(F.col(name).between(F.col(f"limits.low_{name}"), F.col(f"limits.high_{name}")), F.lit(True))
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED} * n_words")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return (
-        measured.join(bounds, same, "left")
-        .withColumns({"base_failed": failed, "kept": ~failed & within})
-        .drop(*bounds.columns)
-    )
+    judged = measured.join(bounds, same, "left").withColumns({"base_failed": failed, "kept": ~failed & within})
+    return judged.drop("_lang", "_source", "limits")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of docs that pass the rules, with the columns of docs."""
-    return judge(docs).where("kept").select(docs.columns)
+    return judge(docs, F.struct("*")).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, measures and verdict of every document."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", "source")
-    return judge(docs, drop=("text",)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+    return judge(read_table(spark, tables, "documents"), F.col("doc_id")).select(
+        F.col("row").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *(name for name, *_ in MEASURES),
     )

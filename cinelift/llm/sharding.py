@@ -29,7 +29,7 @@ def ring(spark: SparkSession, shards: int, points: int = POINTS) -> DataFrame:
     end is shared with the one before it is empty (first > last)."""
     spots = spark.range(shards * points).select(
         F.pmod(F.xxhash64(F.lit("ring point"), "id"), F.lit(SECTORS)).alias("last"),
-        (F.col("id") % shards).cast("int").alias("shard"),
+        F.floor(F.col("id") / points).cast("int").alias("shard"),  # whatever the number of shards
     )
     turn = spots.agg(F.sort_array(F.collect_list(F.struct("last", "shard"))).alias("all"))
     return turn.select("all", F.posexplode("all").alias("arc", "at")).select(
@@ -94,32 +94,25 @@ def assign_shards(
     very often is no burden. A null key has a place on the ring like any other. An empty table
     gives an empty result. Columns named shard or slot are replaced.
     """
-    rows = rows.drop("shard", "slot")
-    names = [F.col(f"`{c}`") for c in rows.columns]
+    row = F.struct(*(F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot"))).alias("row")
+    place = F.xxhash64(F.lit("ring key"), F.col(f"`{key}`")).alias("place")
     arcs = ring(rows.sparkSession, shards, points)
-    sectors = F.broadcast(_sector_arcs(arcs).select(F.col("sector").alias("_sector"), F.col("arc").alias("_arc")))
-    place = F.xxhash64(F.lit("ring key"), F.col(f"`{key}`"))
-    sector = F.pmod(place, F.lit(SECTORS)).alias("_sector")
-    loads = cut_lineage(rows.select(sector).groupBy("_sector").count())
-    loads = loads.join(sectors, "_sector").groupBy(F.col("_arc").alias("arc")).agg(F.sum("count").alias("n"))
+    sectors = F.broadcast(_sector_arcs(arcs))  # SECTORS rows
+    placed = rows.select(row, place).withColumn("sector", F.pmod("place", F.lit(SECTORS)))
+    loads = cut_lineage(placed.groupBy("sector").count())
+    loads = loads.join(sectors, "sector").groupBy("arc").agg(F.sum("count").alias("n"))
     total = loads.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = _walk(loads.join(arcs, "arc"), total, shards, slack)
-    counted = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
-    placed = counted.withColumns({"_place": place, "_sector": sector}).join(sectors, "_sector")
-    order = W.partitionBy("_arc").orderBy("_place", *names)
-    ranked = placed.withColumn("_to", F.sum("_copies").over(order.rowsBetween(W.unboundedPreceding, 0)))
-    per_arc = parts.groupBy("arc").agg(
-        F.collect_list(F.struct("shard", "rank_from", "rank_to", "slot_from")).alias("_parts")
+    parts = _walk(loads.join(arcs, "arc"), total, shards, slack).groupBy("arc").agg(
+        F.collect_list(F.struct("shard", "rank_from", "rank_to", "slot_from")).alias("parts")
     )
-    # A row's copies have the ranks from _to - _copies to _to - 1.
-    each = ranked.join(per_arc, F.col("_arc") == F.col("arc")).withColumn(
-        "_rank", F.explode(F.expr("sequence(_to - _copies, _to - 1)"))
-    )
-    part = F.filter("_parts", lambda p: (p.rank_from <= F.col("_rank")) & (F.col("_rank") < p.rank_to))[0]
-    return each.withColumn("_part", part).select(
-        *names,
-        F.col("_part.shard").alias("shard"),
-        (F.col("_part.slot_from") + F.col("_rank") - F.col("_part.rank_from")).alias("slot"),
+    counted = placed.groupBy("sector", "place", "row").agg(F.count("*").alias("copies")).join(sectors, "sector")
+    order = W.partitionBy("arc").orderBy("place", "row").rowsBetween(W.unboundedPreceding, 0)
+    # A row's copies have the ranks from upto - copies to upto - 1 within the arc.
+    ranked = counted.withColumn("upto", F.sum("copies").over(order)).join(parts, "arc")
+    each = ranked.select("row", "parts", F.expr("explode(sequence(upto - copies, upto - 1))").alias("rank"))
+    part = F.filter("parts", lambda p: (p.rank_from <= F.col("rank")) & (F.col("rank") < p.rank_to))[0]
+    return each.select("row", "rank", part.alias("part")).select(
+        "row.*", "part.shard", (F.col("part.slot_from") + F.col("rank") - F.col("part.rank_from")).alias("slot")
     )
 
 

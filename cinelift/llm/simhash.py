@@ -216,8 +216,11 @@ def near_duplicates(
         .agg(F.min("first_id").alias("component_id"))
     )
     linked = roots.join(of_root, "root").select(F.col("node").alias("fp"), "component_id")
-    members = distinct.join(linked, "fp", "left").select(
-        "fp", F.coalesce("component_id", "first_id").alias("component_id")
+    # Stored, so that the join below can split a fingerprint that very many documents share.
+    members = cut_lineage(
+        distinct.join(linked, "fp", "left").select(
+            "fp", F.coalesce("component_id", "first_id").alias("component_id")
+        )
     )
     return hashed.join(members, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
