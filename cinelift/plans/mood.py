@@ -17,7 +17,7 @@ from cinelift.operators import prompts as PR
 from cinelift.operators import search as S
 from cinelift.plans.search import search_sql_ctes
 from cinelift.plans.sqltext import strip
-from cinelift.session import new_output_dir
+from cinelift.session import cut_lineage, new_output_dir
 from cinelift.sources import tables
 from cinelift.sources.requests import parse_chat_requests, parse_mood_requests
 
@@ -142,6 +142,7 @@ def mood_answers(
 ) -> DataFrame:
     """(request_id, status, message, candidates, reply, error) for parsed mood requests."""
     ok = parsed.where(F.col("status") == "ok")
+    candidates = cut_lineage(candidates)  # used in the prompts and in the answers
     prompts = mood_prompt_table(ok, candidates, wording)
     replies = C.complete_once(prompts, make_backend, folder, settings)
     listed = candidates.groupBy("request_id").agg(

@@ -28,7 +28,8 @@ def gate_queries(requests: DataFrame) -> DataFrame:
 
 
 def answer_searches(
-    gated: DataFrame, index: S.TitleIndex, movies: DataFrame, k: int = K, pad: bool = True
+    gated: DataFrame, index: S.TitleIndex, movies: DataFrame, k: int = K, pad: bool = True,
+    trust: float = 1.0,
 ) -> DataFrame:
     """(query_id, status, rank, movie_id, title, genres, similarity) for gated requests.
 
@@ -36,7 +37,7 @@ def answer_searches(
     becomes not_found, a too_short one keeps its status, each with one null row.
     """
     texts = gated.where(F.col("status") == "ok").select(F.col("stripped").alias("text"))
-    found = S.search(texts, index, movies, k, pad)
+    found = S.search(texts, index, movies, k, pad, trust)
     asked = gated.withColumn("text", F.when(F.col("status") == "ok", F.col("stripped")))
     status = F.when(
         (F.col("status") == "ok") & F.col("rank").isNull(), F.lit("not_found")

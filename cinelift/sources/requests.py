@@ -17,8 +17,14 @@ CHAT_FIELDS = "message string, mood string"
 
 
 def _parsed(requests: DataFrame, fields: str) -> DataFrame:
-    """request_id, is_object and the requested fields (null when absent, null or bad JSON)."""
-    is_object = F.json_object_keys("body").isNotNull()
+    """request_id, is_object and the requested fields (null when absent, null or bad JSON).
+
+    The JSON readers stop after the first value, so text behind it would pass. Within a list and
+    within an object, such text makes the whole malformed.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"x":'), "body", F.lit("}")))
+    is_object = F.json_object_keys("body").isNotNull() & in_list.isNotNull() & in_object.isNotNull()
     parsed = F.from_json("body", fields)
     names = [f.split()[0] for f in fields.split(",")]
     return requests.select(

@@ -119,3 +119,16 @@ def test_idf_formula(spark, catalogue_c):
     v = {r.term: r for r in S.vocabulary(catalogue_c).collect()}
     assert v["red"].df == 3
     assert v["red"].idf == pytest.approx(math.log(8 / 4) + 1)
+
+
+@pytest.mark.parametrize("k", [1, 5])
+def test_bounded_search_equals_scoring_every_pair(spark, sf0001, k):
+    movies = P.tables.movies(spark, sf0001)
+    index = S.build_index(movies)
+    asked = ["the", "the of", "of the night", "zzzz", "the unknownword", "", "a b c"]
+    texts = spark.createDataFrame([(t,) for t in asked], "text string").union(
+        movies.select(F.coalesce("title", F.lit(""))))
+    _, queries = S.distinct_queries(texts)
+    best = lambda sims: {(r.qid, r.rank): (r.movie_id, round(r.similarity, 9))
+                         for r in S.top_k(sims, queries, movies, k).collect()}
+    assert best(S.best_similarities(queries, index, k)) == best(S.similarities(queries, index))
