@@ -15,8 +15,9 @@ from cinelift.functions.text import clean_title
 from cinelift.operators import lift
 from cinelift.operators.lift import LiftParams
 from cinelift.plans.sqltext import LIKES_CTE, strip
-from cinelift.session import cut_lineage
+from cinelift.session import cut_lineage, new_output_dir
 from cinelift.sources import tables
+from cinelift.sources.store import write_table
 
 PARAMS = LiftParams()
 
@@ -196,8 +197,10 @@ def all_item_recommendations(
 
 
 def recommend_all_items(spark: SparkSession, root: str) -> DataFrame:
-    """Top ten recommendations for every catalogue movie as the seed."""
-    return all_item_recommendations(spark, root)
+    """Top ten recommendations for every catalogue movie as the seed, written as a table and
+    returned as written."""
+    folder = new_output_dir(spark, "recommend_all_items")
+    return write_table(all_item_recommendations(spark, root), folder)
 
 
 def _all_items_ctes(exclude_seed: bool) -> str:
