@@ -15,9 +15,8 @@ are kept, and only then are movies missing from the catalogue dropped, keeping t
 ranks.
 
 Every step is a join or an aggregate over whole tables of seeds; nothing loops over seeds.
-The two fan-out joins (fans to their likes, candidates to their likers) split hot users and
-hot movies into slices (see ``skew``), so a blockbuster or a prolific rater is spread over
-many tasks instead of one.
+The fan-out joins (fans to their likes, candidates to their likers) split users and movies with
+much output (see ``skew``), so a blockbuster or a prolific rater is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelift.operators.skew import hot_keys, salted_join
+from cinelift.operators.skew import PAIRS_PER_CELL, balanced_join
 from cinelift.session import cut_lineage
 
 
@@ -38,9 +37,9 @@ class LiftParams:
     min_rating: float = 4.0  # a like is a rating strictly above this
     threshold: float = 0.10  # a candidate needs support strictly above this
     k: int = 10  # ranks kept per seed
-    rows_per_slice: int = 200_000  # a key with more rows than this is split for joins
+    pairs_per_cell: int = PAIRS_PER_CELL  # a key with more join output than this is split
     sketch_lg_k: int = 14  # log2 of HLL buckets for estimated audiences (~0.8% error)
-    dense_likers: int = 100_000  # movies with this many likers join the audience as bitmaps
+    common_share: float = 0.05  # share of users from which a movie's likers are counted per set
 
 
 def movie_likes(ratings: DataFrame, min_rating: float = 4.0) -> DataFrame:
@@ -72,23 +71,23 @@ def seed_fans(seeds: DataFrame, likes: DataFrame) -> DataFrame:
 
 
 def co_like_support(
-    fans: DataFrame, likes: DataFrame, threshold: float = 0.10, rows_per_slice: int = 200_000
+    fans: DataFrame,
+    likes: DataFrame,
+    counts: DataFrame,
+    threshold: float = 0.10,
+    pairs_per_cell: int = PAIRS_PER_CELL,
 ) -> DataFrame:
     """(seed_id, movie_id, co, fans, support) for the candidates of each seed.
 
-    The fans-to-likes join is the quadratic step: each fan brings all of their likes. Users
-    with more than rows_per_slice liked movies are split by movie so no task holds them whole.
+    The fans-to-likes join is the quadratic step: each fan brings all of their likes, once per
+    seed they like. counts (item_like_counts) holds each seed's number of fans already.
     """
-    fan_counts = fans.groupBy("seed_id").agg(F.count(F.lit(1)).alias("fans"))
-    fans_f = fans.join(fan_counts, "seed_id")
-    user_load = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_liked"))
-    hot = hot_keys(user_load, "user_id", "n_liked", rows_per_slice)
-    pairs = salted_join(likes, fans_f, "user_id", hot, spread_by="movie_id")
-    support = F.col("co") / F.col("fans")
+    pairs = balanced_join(likes, fans, "user_id", "movie_id", "seed_id", pairs_per_cell)
+    co = pairs.groupBy("seed_id", "movie_id").agg(F.sum("like_rows").alias("co"))
+    n_fans = counts.select(F.col("movie_id").alias("seed_id"), F.col("likers").alias("fans"))
     return (
-        pairs.groupBy("seed_id", "fans", "movie_id")
-        .agg(F.sum("like_rows").alias("co"))
-        .withColumn("support", support)
+        co.join(n_fans, "seed_id")
+        .withColumn("support", F.col("co") / F.col("fans"))
         .where(F.col("support") > threshold)
         .select("seed_id", "movie_id", "co", "fans", "support")
     )
@@ -97,65 +96,52 @@ def co_like_support(
 def candidate_audience(
     candidates: DataFrame,
     likes: DataFrame,
-    item_counts: DataFrame,
-    rows_per_slice: int = 200_000,
-    dense_likers: int = 100_000,
+    counts: DataFrame,
+    common_share: float = 0.05,
+    pairs_per_cell: int = PAIRS_PER_CELL,
 ) -> DataFrame:
     """(seed_id, n_candidates, audience): U, the distinct users liking any candidate. Exact.
 
-    A seed whose candidates are all ordinary movies brings their likers as rows (movies with
-    more than rows_per_slice likers are split by user across tasks) and counts distinct users.
-    A seed with a dense candidate (dense_likers or more likers, such as a blockbuster) would
-    bring that movie's likers once per seed; instead each dense movie's likers are stored once
-    as bitmaps of user ids (one bit per user, 32768 users per bitmap), the seed's other
-    candidates are folded into bitmaps too, and the seed's bitmaps are OR-ed and counted.
+    Movies that at least common_share of all users like are candidates of many seeds, and would
+    bring the same crowd to each. So U is counted in two parts: the users liking any of the
+    seed's common candidates, found once per distinct set of those, and the users who like one
+    of its other candidates but none of that set.
     """
-    n_cand = candidates.groupBy("seed_id").agg(F.count(F.lit(1)).alias("n_candidates"))
-    # At most total likes / dense_likers movies qualify, so this list is safe to broadcast.
-    dense = F.broadcast(
-        item_counts.where(F.col("likers") >= dense_likers).select(
-            "movie_id", F.lit(True).alias("dense")
-        )
+    users = likes.agg(F.approx_count_distinct("user_id")).scalar()
+    common = F.col("likers") >= users * common_share
+    cand = candidates.select("seed_id", "movie_id").join(
+        counts.select("movie_id", common.alias("common")), "movie_id"
     )
-    cand = candidates.select("seed_id", "movie_id").join(dense, "movie_id", "left")
-    dense_seeds = cand.where(F.col("dense")).select("seed_id").distinct()
-    hot = hot_keys(item_counts, "movie_id", "likers", rows_per_slice)
-
-    def liker_rows(c: DataFrame) -> DataFrame:
-        return salted_join(
-            likes.select("user_id", "movie_id"), c.select("seed_id", "movie_id"),
-            "movie_id", hot, spread_by="user_id",
-        )
-
-    plain = cand.join(dense_seeds, "seed_id", "left_anti")
-    plain_u = liker_rows(plain).groupBy("seed_id").agg(
-        F.count_distinct("user_id").alias("audience")
+    seeds = cand.groupBy("seed_id").agg(
+        F.count(F.lit(1)).alias("n_candidates"),
+        F.sort_array(F.collect_list(F.when(F.col("common"), F.col("movie_id")))).alias("movies"),
     )
+    # A set is named by the lowest seed that has it.
+    sets = seeds.where(F.size("movies") > 0).groupBy("movies").agg(F.min("seed_id").alias("set_id"))
+    seeds = cut_lineage(seeds.join(sets, "movies", "left"))
 
-    mixed = cand.join(dense_seeds, "seed_id", "left_semi")
-    bucket, bit = F.bitmap_bucket_number("user_id"), F.bitmap_bit_position("user_id")
-    dense_bitmaps = (
-        likes.join(dense.select("movie_id"), "movie_id")
-        .groupBy("movie_id", bucket.alias("bucket"))
-        .agg(F.bitmap_construct_agg(bit).alias("bits"))
+    members = seeds.where(F.col("seed_id") == F.col("set_id")).select(
+        "set_id", F.explode("movies").alias("movie_id")
     )
-    from_dense = mixed.where(F.col("dense")).join(dense_bitmaps, "movie_id").select(
-        "seed_id", "bucket", "bits"
-    )
-    from_rest = (
-        liker_rows(mixed.where(F.col("dense").isNull()))
-        .groupBy("seed_id", bucket.alias("bucket"))
-        .agg(F.bitmap_construct_agg(bit).alias("bits"))
-    )
-    mixed_u = (
-        from_dense.unionByName(from_rest)
-        .groupBy("seed_id", "bucket")
-        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("users"))
+    fans = likes.select("user_id", "movie_id")
+    crowd = balanced_join(fans, members, "movie_id", "user_id", "set_id", pairs_per_cell).select(
+        "set_id", "user_id"
+    ).distinct()
+    others = cand.where(~F.col("common")).join(seeds.select("seed_id", "set_id"), "seed_id")
+    further = (
+        balanced_join(fans, others, "movie_id", "user_id", "seed_id", pairs_per_cell)
+        .select("seed_id", "set_id", "user_id")
+        .distinct()
+        .join(crowd, ["set_id", "user_id"], "left_anti")
         .groupBy("seed_id")
-        .agg(F.sum("users").alias("audience"))
+        .agg(F.count(F.lit(1)).alias("further"))
     )
-    return n_cand.join(plain_u.unionByName(mixed_u), "seed_id").select(
-        "seed_id", "n_candidates", "audience"
+    crowds = crowd.groupBy("set_id").agg(F.count(F.lit(1)).alias("crowd"))
+    total = F.coalesce("crowd", F.lit(0)) + F.coalesce("further", F.lit(0))
+    return (
+        seeds.join(crowds, "set_id", "left")
+        .join(further, "seed_id", "left")
+        .select("seed_id", "n_candidates", total.alias("audience"))
     )
 
 
@@ -224,13 +210,15 @@ def lift_scores(
     fans = seed_fans(seeds, likes)
     # The candidates feed both the scores and the audience; storing them once keeps the
     # quadratic fans-to-likes join from running twice.
-    support = cut_lineage(co_like_support(fans, likes, params.threshold, params.rows_per_slice))
-    counts = item_like_counts(likes)
+    counts = cut_lineage(item_like_counts(likes))
+    support = cut_lineage(
+        co_like_support(fans, likes, counts, params.threshold, params.pairs_per_cell)
+    )
     if estimate_audience:
         audience = approx_candidate_audience(support, likes, params.sketch_lg_k)
     else:
         audience = candidate_audience(
-            support, likes, counts, params.rows_per_slice, params.dense_likers
+            support, likes, counts, params.common_share, params.pairs_per_cell
         )
     return score_candidates(support, counts, audience)
 

@@ -14,8 +14,8 @@ term and summed per (query, movie). Queries are deduplicated on their token sequ
 since that alone fixes the query vector, so popular searches are scored once.
 
 Common terms ("the", years) have long posting lists. Searches for the best few titles read only
-the part of a list that can still matter (see best_similarities). Scoring every pair splits long
-lists into slices by movie.
+the part of a list that can still matter (see best_similarities). Scoring every pair splits the
+work of long lists over tasks.
 """
 
 from __future__ import annotations
@@ -26,12 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelift.functions.text import clean_title, terms_of, tokens
-from cinelift.operators.skew import hot_keys, salted_join
+from cinelift.operators.skew import PAIRS_PER_CELL, balanced_join
 from cinelift.session import cut_lineage
 from cinelift.sources.store import commit_version, latest_version, new_version
 
-# Postings per slice of one term in the scoring join.
-POSTINGS_PER_SLICE = 50_000
 # Layers of a term's postings by weight, for pruning.
 LAYERS = 16
 
@@ -118,7 +116,7 @@ def query_vectors(queries: DataFrame, index: TitleIndex) -> DataFrame:
 
 
 def similarities(
-    queries: DataFrame, index: TitleIndex, rows_per_slice: int = POSTINGS_PER_SLICE
+    queries: DataFrame, index: TitleIndex, pairs_per_cell: int = PAIRS_PER_CELL
 ) -> DataFrame:
     """(qid, movie_id, similarity) for every query and movie sharing a term.
 
@@ -127,14 +125,8 @@ def similarities(
     characters.
     """
     qvec = query_vectors(queries, index)
-    hot = hot_keys(index.vocabulary, "term", "df", rows_per_slice)
-    pairs = salted_join(
-        index.postings.select("movie_id", "term", F.col("weight").alias("wd")),
-        qvec,
-        "term",
-        hot,
-        spread_by="movie_id",
-    )
+    titles = index.postings.select("movie_id", "term", F.col("weight").alias("wd"))
+    pairs = balanced_join(titles, qvec, "term", "movie_id", "qid", pairs_per_cell)
     return pairs.groupBy("qid", "movie_id").agg(
         F.sum(F.col("wq") * F.col("wd")).alias("similarity")
     )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cinelift.operators import lift
 from cinelift.operators import search as S
 from cinelift.operators import typing as T
+from cinelift.operators.skew import lookup
 from cinelift.plans import recommend as R
 from cinelift.plans.sqltext import strip
+from cinelift.session import cut_lineage
 from cinelift.sources import tables
 
 
@@ -48,17 +50,19 @@ def recommendations_for_queries(
     Each distinct text is matched once (rank-1 title) and each distinct match recommended
     once; a query whose match has no recommendations keeps one row with null rank.
     """
+    queries = cut_lineage(queries)
     best = S.search(queries.select("text"), index, movies, k=1, pad=True).select(
         "text", F.col("movie_id").alias("match_id")
     )
-    seeds = best.select(F.col("match_id").alias("seed_id")).distinct()
+    matched = cut_lineage(
+        lookup(queries, best, "text", by="event_id").select("event_id", "kind", "match_id")
+    )
+    seeds = matched.select(F.col("match_id").alias("seed_id")).distinct()
     recs = lift.recommend(likes, movies, seeds, R.PARAMS).select(
         F.col("seed_id").alias("match_id"), "rank", "movie_id", "score"
     )
-    return (
-        queries.join(best, "text", "left")
-        .join(recs, "match_id", "left")
-        .select("event_id", "kind", "match_id", "rank", "movie_id", "score")
+    return lookup(matched, recs, "match_id", by="event_id").select(
+        "event_id", "kind", "match_id", "rank", "movie_id", "score"
     )
 
 

@@ -15,6 +15,7 @@ from cinelift.functions.text import too_short
 from cinelift.operators import completion as C
 from cinelift.operators import prompts as PR
 from cinelift.operators import search as S
+from cinelift.operators.skew import lookup
 from cinelift.plans.search import search_sql_ctes
 from cinelift.plans.sqltext import strip
 from cinelift.session import cut_lineage, new_output_dir
@@ -63,7 +64,7 @@ def candidates_for(parsed_ok: DataFrame, index: S.TitleIndex, movies: DataFrame)
     )
     found = S.search(asks.select("text"), index, movies, DEFAULT_K, pad=True)
     return (
-        asks.join(found, "text")
+        lookup(asks, found, "text", by="request_id")
         .where(F.col("rank") <= F.col("k"))
         .join(movies.select("movie_id", "title", "genres"), "movie_id")
         .select("request_id", "rank", "movie_id", "title", "genres")

@@ -14,6 +14,7 @@ from cinelift.functions.ids import checked_id, match_percent
 from cinelift.functions.text import clean_title
 from cinelift.operators import lift
 from cinelift.operators.lift import LiftParams
+from cinelift.operators.skew import lookup
 from cinelift.plans.sqltext import LIKES_CTE, strip
 from cinelift.session import cut_lineage, new_output_dir
 from cinelift.sources import tables
@@ -41,7 +42,7 @@ def requested_seeds(checked: DataFrame) -> DataFrame:
 
 def answer_seed_requests(checked: DataFrame, recs: DataFrame) -> DataFrame:
     """Join recommendations back to requests; a request without rows keeps one null row."""
-    return checked.join(recs, "seed_id", "left").select(
+    return lookup(checked, recs, "seed_id", by="request_id").select(
         "request_id", "status", "seed_id", "rank", "movie_id", "title", "genres", "score"
     )
 
@@ -131,7 +132,8 @@ def co_like_support(spark: SparkSession, root: str) -> DataFrame:
     """Candidates of each requested seed with their co-like count and support."""
     likes = likes_of(spark, root)
     fans = lift.seed_fans(_seeds(spark, root), likes)
-    return lift.co_like_support(fans, likes, PARAMS.threshold, PARAMS.rows_per_slice)
+    counts = lift.item_like_counts(likes)
+    return lift.co_like_support(fans, likes, counts, PARAMS.threshold, PARAMS.pairs_per_cell)
 
 
 CO_LIKE_SUPPORT_SQL = f"WITH {SEEDS_CTES} SELECT seed_id, movie_id, co, fans, support FROM cand"
@@ -141,10 +143,12 @@ def candidate_audience(spark: SparkSession, root: str) -> DataFrame:
     """U per requested seed: distinct users liking any of its candidates."""
     likes = likes_of(spark, root)
     fans = lift.seed_fans(_seeds(spark, root), likes)
-    support = lift.co_like_support(fans, likes, PARAMS.threshold, PARAMS.rows_per_slice)
-    counts = lift.item_like_counts(likes)
+    counts = cut_lineage(lift.item_like_counts(likes))
+    support = cut_lineage(
+        lift.co_like_support(fans, likes, counts, PARAMS.threshold, PARAMS.pairs_per_cell)
+    )
     return lift.candidate_audience(
-        support, likes, counts, PARAMS.rows_per_slice, PARAMS.dense_likers
+        support, likes, counts, PARAMS.common_share, PARAMS.pairs_per_cell
     )
 
 

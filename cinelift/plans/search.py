@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelift.functions.text import display_title, genre_tags, strip_ws, too_short
 from cinelift.operators import search as S
+from cinelift.operators.skew import lookup
 from cinelift.plans.sqltext import strip
 from cinelift.sources import tables
 
@@ -43,7 +44,7 @@ def answer_searches(
         (F.col("status") == "ok") & F.col("rank").isNull(), F.lit("not_found")
     ).otherwise(F.col("status"))
     return (
-        asked.join(found, "text", "left")
+        lookup(asked, found, "text", by="query_id")
         .join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
         .select("query_id", status.alias("status"), "rank", "movie_id", "title", "genres",
                 "similarity")

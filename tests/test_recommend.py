@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cinelift.operators import lift
+from cinelift.operators import lift, skew
 from cinelift.operators.lift import LiftParams
 from cinelift.plans import recommend as R
+from cinelift.session import cut_lineage
 from tests.oracle import assert_same, duck
 
 JOBS = [
@@ -88,27 +89,52 @@ def test_exclude_seed_keeps_scores(spark):
     assert 1 not in b and b[3] == (1, a[3])
 
 
-def test_hot_key_slicing_changes_nothing(spark, sf001):
-    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
-    likes = lift.movie_likes(ratings)
-    seeds = spark.read.parquet(f"{sf001}/movies.parquet").select(
-        F.col("movie_id").alias("seed_id")
-    )
-    plain = lift.lift_scores(likes, seeds, LiftParams())
-    sliced = lift.lift_scores(likes, seeds, LiftParams(rows_per_slice=3))
-    assert plain.exceptAll(sliced).count() == 0 and sliced.exceptAll(plain).count() == 0
-
-
-@pytest.mark.parametrize("dense_likers", [1, 5, 30])
-def test_dense_bitmap_audience_is_exact(spark, sf001, dense_likers):
-    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
-    likes = lift.movie_likes(ratings)
-    seeds = spark.read.parquet(f"{sf001}/movies.parquet").select(
-        F.col("movie_id").alias("seed_id")
-    )
-    plain = lift.lift_scores(likes, seeds, LiftParams(dense_likers=10**9))
-    bitmaps = lift.lift_scores(likes, seeds, LiftParams(dense_likers=dense_likers))
-    assert sorted(plain.collect()) == sorted(bitmaps.collect())
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Made-up likes: one user holds a third of all, one movie is liked by most; ids are sparse."""
+    heavy = [(7, m * 1_000_003) for m in range(400)]
+    fans = [(u * 10**12, 0) for u in range(1, 401)]
+    rest = [(u * 10**12, (u * j % 390 + 1) * 1_000_003) for u in range(1, 201) for j in (1, 7)]
+    rows = [(u, m, 5.0) for u, m in heavy + fans + rest]
+    return cut_lineage(lift.movie_likes(_ratings(spark, rows)))
+
+
+def test_split_keys_change_no_score(spark, skewed):
+    seeds = skewed.select(F.col("movie_id").alias("seed_id")).distinct()
+    plain = lift.lift_scores(skewed, seeds, LiftParams())
+    split = lift.lift_scores(skewed, seeds, LiftParams(pairs_per_cell=500))
+    assert sorted(plain.collect()) == sorted(split.collect())
+
+
+def test_no_cell_exceeds_the_output_limit(spark, skewed):
+    fans = skewed.select("user_id", F.col("movie_id").alias("seed_id"))
+    a, b = skew.in_cells(skewed, fans, "user_id", "movie_id", "seed_id", pairs_per_cell=4000)
+    cells = a.join(b, ["user_id", skew.ROW, skew.COLUMN]).groupBy("user_id", skew.ROW, skew.COLUMN).count()
+    sizes = [r["count"] for r in cells.collect()]
+    assert sum(sizes) == skewed.join(fans, "user_id").count()
+    assert len(sizes) > 401 and max(sizes) < 2 * 4000  # hashing spreads rows almost evenly
+
+
+@pytest.mark.parametrize("share", [0.0, 0.004, 0.5, 2.0])
+def test_audience_is_exact_whatever_counts_as_common(spark, skewed, share):
+    liked = {}
+    for r in skewed.collect():
+        liked.setdefault(r.movie_id, set()).add(r.user_id)
+    ids = sorted(liked)
+    sets = {s: {s, ids[(i * 3) % len(ids)], ids[0] if i % 2 else s} for i, s in enumerate(ids)}
+    cand = spark.createDataFrame([(s, m) for s, ms in sets.items() for m in ms], "seed_id long, movie_id long")
+    got = lift.candidate_audience(cand, skewed, lift.item_like_counts(skewed), share, 300)
+    want = {s: (len(ms), len(set().union(*(liked[m] for m in ms)))) for s, ms in sets.items()}
+    assert {r.seed_id: (r.n_candidates, r.audience) for r in got.collect()} == want
+
+
+def test_lookup_keeps_every_request_once(spark):
+    asked = [(i, None if i % 3 == 0 else i % 3) for i in range(300)]
+    requests = spark.createDataFrame(asked, "request_id long, seed_id long")
+    answers = spark.createDataFrame([(1, 10), (1, 11)], "seed_id long, movie_id long")
+    got = skew.lookup(requests, answers, "seed_id", by="request_id", pairs_per_cell=50)
+    want = requests.join(answers, "seed_id", "left")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
 def test_nan_and_boundary_ratings(spark):

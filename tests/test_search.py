@@ -97,7 +97,7 @@ def test_term_slicing_changes_nothing(spark, sf001):
     )
     _, queries = S.distinct_queries(texts.where(F.col("text").isNotNull()))
     a = S.similarities(queries, index).select("qid", "movie_id", F.round("similarity", 12))
-    b = S.similarities(queries, index, rows_per_slice=2).select(
+    b = S.similarities(queries, index, pairs_per_cell=20).select(
         "qid", "movie_id", F.round("similarity", 12)
     )
     assert sorted(a.collect()) == sorted(b.collect())
