@@ -39,7 +39,7 @@ class LiftParams:
     k: int = 10  # ranks kept per seed
     pairs_per_cell: int = PAIRS_PER_CELL  # a key with more join output than this is split
     sketch_lg_k: int = 14  # log2 of HLL buckets for estimated audiences (~0.8% error)
-    common_share: float = 0.05  # share of users from which a movie's likers are counted per set
+    common_movies: int = 12  # most liked movies, whose likers are counted once for all seeds
 
 
 def movie_likes(ratings: DataFrame, min_rating: float = 4.0) -> DataFrame:
@@ -97,49 +97,55 @@ def candidate_audience(
     candidates: DataFrame,
     likes: DataFrame,
     counts: DataFrame,
-    common_share: float = 0.05,
+    common_movies: int = 12,
     pairs_per_cell: int = PAIRS_PER_CELL,
 ) -> DataFrame:
     """(seed_id, n_candidates, audience): U, the distinct users liking any candidate. Exact.
 
-    Movies that at least common_share of all users like are candidates of many seeds, and would
-    bring the same crowd to each. So U is counted in two parts: the users liking any of the
-    seed's common candidates, found once per distinct set of those, and the users who like one
-    of its other candidates but none of that set.
+    The most liked movies are candidates of many seeds, and would bring the same crowd to each.
+    They get one bit each, and every user a mask of those they like. There are 2 ** common_movies
+    masks at most, so comparing them costs the same however many users and seeds there are.
+    U then has two parts: users whose mask shares a bit with the seed's, counted once per distinct
+    mask of seeds from the number of users per mask; and users who like one of the seed's other
+    candidates but whose mask shares no bit.
     """
-    users = likes.agg(F.approx_count_distinct("user_id")).scalar()
-    common = F.col("likers") >= users * common_share
-    cand = candidates.select("seed_id", "movie_id").join(
-        counts.select("movie_id", common.alias("common")), "movie_id"
-    )
-    seeds = cand.groupBy("seed_id").agg(
+    popular = counts.orderBy(F.col("likers").desc(), "movie_id").limit(common_movies)
+    ids = popular.agg(F.collect_list("movie_id")).scalar()
+    numbered = likes.sparkSession.range(1).select(F.posexplode(ids).alias("place", "movie_id"))
+    bits = F.broadcast(numbered.selectExpr("movie_id", "shiftleft(1L, place) AS bit"))  # common_movies rows
+    masks = likes.join(bits, "movie_id").groupBy("user_id").agg(F.bit_or("bit").alias("user_mask"))
+
+    cand = candidates.select("seed_id", "movie_id").join(bits, "movie_id", "left")
+    seeds = cut_lineage(cand.groupBy("seed_id").agg(
         F.count(F.lit(1)).alias("n_candidates"),
-        F.sort_array(F.collect_list(F.when(F.col("common"), F.col("movie_id")))).alias("movies"),
+        F.coalesce(F.bit_or("bit"), F.lit(0).cast("long")).alias("mask"),
+    ))
+
+    def by_bit(df: DataFrame, mask: str) -> DataFrame:
+        every = F.sequence(F.lit(0), F.lit(common_movies - 1))
+        return df.select("*", F.explode(F.filter(every, lambda i: F.getbit(mask, i) == 1)).alias("place"))
+
+    crowds = (
+        by_bit(seeds.select("mask").distinct(), "mask")
+        .join(by_bit(masks.groupBy("user_mask").agg(F.count(F.lit(1)).alias("users")), "user_mask"), "place")
+        # A pair of masks meets at every shared bit; it counts at the lowest.
+        .where(F.expr("(mask & user_mask & (shiftleft(1L, place) - 1)) = 0"))
+        .groupBy("mask")
+        .agg(F.sum("users").alias("crowd"))
     )
-    # A set is named by the lowest seed that has it.
-    sets = seeds.where(F.size("movies") > 0).groupBy("movies").agg(F.min("seed_id").alias("set_id"))
-    seeds = cut_lineage(seeds.join(sets, "movies", "left"))
-
-    members = seeds.where(F.col("seed_id") == F.col("set_id")).select(
-        "set_id", F.explode("movies").alias("movie_id")
+    fans = likes.join(bits, "movie_id", "left_anti").join(masks, "user_id", "left").select(
+        "user_id", "movie_id", F.coalesce("user_mask", F.lit(0)).alias("user_mask")
     )
-    fans = likes.select("user_id", "movie_id")
-    crowd = balanced_join(fans, members, "movie_id", "user_id", "set_id", pairs_per_cell).select(
-        "set_id", "user_id"
-    ).distinct()
-    others = cand.where(~F.col("common")).join(seeds.select("seed_id", "set_id"), "seed_id")
+    others = cand.where(F.col("bit").isNull()).join(seeds, "seed_id").select("seed_id", "movie_id", "mask")
     further = (
-        balanced_join(fans, others, "movie_id", "user_id", "seed_id", pairs_per_cell)
-        .select("seed_id", "set_id", "user_id")
-        .distinct()
-        .join(crowd, ["set_id", "user_id"], "left_anti")
+        balanced_join(cut_lineage(fans), others, "movie_id", "user_id", "seed_id", pairs_per_cell)
+        .where(F.col("mask").bitwiseAND(F.col("user_mask")) == 0)
         .groupBy("seed_id")
-        .agg(F.count(F.lit(1)).alias("further"))
+        .agg(F.count_distinct("user_id").alias("further"))
     )
-    crowds = crowd.groupBy("set_id").agg(F.count(F.lit(1)).alias("crowd"))
     total = F.coalesce("crowd", F.lit(0)) + F.coalesce("further", F.lit(0))
     return (
-        seeds.join(crowds, "set_id", "left")
+        seeds.join(crowds, "mask", "left")
         .join(further, "seed_id", "left")
         .select("seed_id", "n_candidates", total.alias("audience"))
     )
@@ -218,7 +224,7 @@ def lift_scores(
         audience = approx_candidate_audience(support, likes, params.sketch_lg_k)
     else:
         audience = candidate_audience(
-            support, likes, counts, params.common_share, params.pairs_per_cell
+            support, likes, counts, params.common_movies, params.pairs_per_cell
         )
     return score_candidates(support, counts, audience)
 

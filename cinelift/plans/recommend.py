@@ -148,7 +148,7 @@ def candidate_audience(spark: SparkSession, root: str) -> DataFrame:
         lift.co_like_support(fans, likes, counts, PARAMS.threshold, PARAMS.pairs_per_cell)
     )
     return lift.candidate_audience(
-        support, likes, counts, PARAMS.common_share, PARAMS.pairs_per_cell
+        support, likes, counts, PARAMS.common_movies, PARAMS.pairs_per_cell
     )
 
 

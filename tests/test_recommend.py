@@ -115,15 +115,15 @@ def test_no_cell_exceeds_the_output_limit(spark, skewed):
     assert len(sizes) > 401 and max(sizes) < 2 * 4000  # hashing spreads rows almost evenly
 
 
-@pytest.mark.parametrize("share", [0.0, 0.004, 0.5, 2.0])
-def test_audience_is_exact_whatever_counts_as_common(spark, skewed, share):
+@pytest.mark.parametrize("common", [1, 5, 12])
+def test_audience_is_exact_whatever_counts_as_common(spark, skewed, common):
     liked = {}
     for r in skewed.collect():
         liked.setdefault(r.movie_id, set()).add(r.user_id)
     ids = sorted(liked)
     sets = {s: {s, ids[(i * 3) % len(ids)], ids[0] if i % 2 else s} for i, s in enumerate(ids)}
     cand = spark.createDataFrame([(s, m) for s, ms in sets.items() for m in ms], "seed_id long, movie_id long")
-    got = lift.candidate_audience(cand, skewed, lift.item_like_counts(skewed), share, 300)
+    got = lift.candidate_audience(cand, skewed, lift.item_like_counts(skewed), common, 300)
     want = {s: (len(ms), len(set().union(*(liked[m] for m in ms)))) for s, ms in sets.items()}
     assert {r.seed_id: (r.n_candidates, r.audience) for r in got.collect()} == want
 
