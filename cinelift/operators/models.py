@@ -20,9 +20,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelift.session import cut_lineage
+
 MIN_STARS, MAX_STARS = 0.5, 5.0
 
 
@@ -40,8 +42,8 @@ class RatingModel:
     """Global mean, per-user and per-movie biases, and factors fitted to the residuals."""
 
     mean: float
-    user_bias: DataFrame  # user_id, bu
-    movie_bias: DataFrame  # movie_id, bi
+    user_bias: DataFrame  # user_id, bu, user_no
+    movie_bias: DataFrame  # movie_id, bi, movie_no
     factors: ALSModel
 
     def save(self, folder: str) -> None:
@@ -56,7 +58,8 @@ class RatingModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """pairs with a `prediction` column in [0.5, 5]; unseen users or movies fall back to
         the mean plus whatever biases are known."""
-        scored = self.factors.transform(pairs)
+        known = pairs.join(self.user_bias, "user_id", "left").join(self.movie_bias, "movie_id", "left")
+        scored = self.factors.transform(known.fillna(-1, ["user_no", "movie_no"]))
         residual = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
         full = (
             F.lit(self.mean)
@@ -65,13 +68,21 @@ class RatingModel:
             + residual
         )
         return (
-            scored.join(self.user_bias, "user_id", "left")
-            .join(self.movie_bias, "movie_id", "left")
-            .withColumn("prediction", F.least(F.lit(MAX_STARS), F.greatest(F.lit(MIN_STARS), full)))
-            .drop("bu", "bi")
+            scored.withColumn("prediction", F.least(F.lit(MAX_STARS), F.greatest(F.lit(MIN_STARS), full)))
+            .drop("bu", "bi", "user_no", "movie_no")
         )
 
 
+def numbered(ids: DataFrame, key: str, name: str, groups: int = 1024) -> DataFrame:
+    """ids with a compact int `name` per row, as the factor model takes no larger ids.
+
+    Rows are counted within groups by hash, so no task sees all of them.
+    """
+    group = F.pmod(F.xxhash64(key), F.lit(groups))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(key))
+    return ids.withColumn(name, ((place - 1) * groups + group).cast("int"))
+
+
 def fit_rating_model(train: DataFrame, params: FactorParams = FactorParams()) -> RatingModel:
     """Fit biases with shrunken means, then ALS on what the biases leave unexplained.
 
@@ -87,15 +98,20 @@ def fit_rating_model(train: DataFrame, params: FactorParams = FactorParams()) ->
     user_bias = after_movie.groupBy("user_id").agg(
         (F.sum("r1") / (F.count(F.lit(1)) + params.bias_reg)).alias("bu")
     )
-    residuals = after_movie.join(user_bias, "user_id").select(
-        "user_id", "movie_id", (F.col("r1") - F.col("bu")).alias("residual")
+    # Stored, so that prediction reads the biases and numbers that the factors were fitted with.
+    user_bias = cut_lineage(numbered(user_bias, "user_id", "user_no"))
+    movie_bias = cut_lineage(numbered(movie_bias, "movie_id", "movie_no"))
+    residuals = (
+        after_movie.join(user_bias, "user_id")
+        .join(movie_bias.select("movie_id", "movie_no"), "movie_id")
+        .select("user_no", "movie_no", (F.col("r1") - F.col("bu")).alias("residual"))
     )
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
         regParam=params.reg,
-        userCol="user_id",
-        itemCol="movie_id",
+        userCol="user_no",
+        itemCol="movie_no",
         ratingCol="residual",
         coldStartStrategy="nan",
         seed=params.seed,

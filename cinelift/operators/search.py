@@ -300,19 +300,26 @@ def search(
     return keyed.join(ranked, "qid").select("text", "rank", "movie_id", "similarity")
 
 
-def store_index(index: TitleIndex, folder: str) -> str:
+def catalogue_mark(movies: DataFrame) -> str:
+    """A short text that changes with the ids or titles of the catalogue (one row is read back)."""
+    each = F.xxhash64("movie_id", "title").cast("decimal(38,0)")
+    n, total = movies.agg(F.count(F.lit(1)), F.sum(each)).first()
+    return f"{n}:{total}"
+
+
+def store_index(index: TitleIndex, folder: str, content: str | None = None) -> str:
     """Write vocabulary and postings as a new version and publish it when both are written."""
     spark = index.vocabulary.sparkSession
     version = new_version()
     index.vocabulary.write.parquet(f"{folder}/{version}/vocabulary")
     index.postings.write.parquet(f"{folder}/{version}/postings")
-    commit_version(spark, folder, version)
+    commit_version(spark, folder, version, content)
     return version
 
 
-def load_index(spark, folder: str) -> TitleIndex:
-    """The newest published title index under folder."""
-    version = latest_version(spark, folder)
+def load_index(spark, folder: str, content: str | None = None) -> TitleIndex:
+    """The newest published title index under folder (of that catalogue content, if given)."""
+    version = latest_version(spark, folder, content)
     return TitleIndex(
         spark.read.parquet(f"{folder}/{version}/vocabulary"),
         spark.read.parquet(f"{folder}/{version}/postings"),

@@ -10,6 +10,7 @@ from cinelift.operators import search as S
 from cinelift.operators import typing as T
 from cinelift.operators.skew import lookup
 from cinelift.plans import recommend as R
+from cinelift.plans.search import published_index
 from cinelift.plans.sqltext import strip
 from cinelift.session import cut_lineage
 from cinelift.sources import tables
@@ -70,7 +71,7 @@ def recommend_for_settled_queries(spark: SparkSession, root: str) -> DataFrame:
     """Replay what the page would have recommended for every settled or submitted query."""
     movies = tables.movies(spark, root)
     return recommendations_for_queries(
-        settled_queries(spark, root), S.build_index(movies), movies, R.likes_of(spark, root)
+        settled_queries(spark, root), published_index(spark, root), movies, R.likes_of(spark, root)
     )
 
 

@@ -16,7 +16,7 @@ from cinelift.operators import completion as C
 from cinelift.operators import prompts as PR
 from cinelift.operators import search as S
 from cinelift.operators.skew import lookup
-from cinelift.plans.search import search_sql_ctes
+from cinelift.plans.search import published_index, search_sql_ctes
 from cinelift.plans.sqltext import strip
 from cinelift.session import cut_lineage, new_output_dir
 from cinelift.sources import tables
@@ -73,7 +73,7 @@ def candidates_for(parsed_ok: DataFrame, index: S.TitleIndex, movies: DataFrame)
 
 def _candidates(spark: SparkSession, root: str, parsed_ok: DataFrame) -> DataFrame:
     movies = tables.movies(spark, root)
-    return candidates_for(parsed_ok, S.build_index(movies), movies)
+    return candidates_for(parsed_ok, published_index(spark, root), movies)
 
 
 def mood_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -123,14 +123,13 @@ def prompt_completion(
 def completion_retry(
     spark: SparkSession,
     root: str,
-    replies: DataFrame,
     make_backend: C.BackendFactory,
-    folder: str | None = None,
+    folder: str,
     settings: C.CompletionSettings = C.CompletionSettings(),
 ) -> DataFrame:
-    """Send failed prompts once more and merge the new replies by request_id."""
-    folder = folder or new_output_dir(spark, "mood_replies_retry")
-    return C.retry_failed(replies, mood_prompts(spark, root), make_backend, folder, settings)
+    """Send the failed prompts of the replies stored in folder once more; the new replies replace
+    the failed ones there."""
+    return C.retry_failed(mood_prompts(spark, root), make_backend, folder, settings)
 
 
 def mood_answers(

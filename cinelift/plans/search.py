@@ -7,6 +7,8 @@ never do that, see ``cinelift.operators.search``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cinelift.functions.text import display_title, genre_tags, strip_ws, too_sho
 from cinelift.operators import search as S
 from cinelift.operators.skew import lookup
 from cinelift.plans.sqltext import strip
+from cinelift.session import shared_dir
 from cinelift.sources import tables
 
 K = 5
@@ -51,9 +54,28 @@ def answer_searches(
     )
 
 
-def _index(spark: SparkSession, root: str) -> tuple[S.TitleIndex, DataFrame]:
+def title_index_folder(spark: SparkSession, root: str) -> str:
+    """Where the index of this catalogue is published; every build of it uses the same folder."""
+    name = hashlib.sha256(tables.table_path(root, "movies").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/cinelift/title_index-{name}"
+
+
+def published_index(spark: SparkSession, root: str) -> S.TitleIndex:
+    """The stored title index of this catalogue, which all search jobs read.
+
+    If none was published since the catalogue last changed, it is built and published first.
+    """
     movies = tables.movies(spark, root)
-    return S.build_index(movies), movies
+    folder, content = title_index_folder(spark, root), S.catalogue_mark(movies)
+    try:
+        return S.load_index(spark, folder, content)
+    except FileNotFoundError:
+        S.store_index(S.build_index(movies), folder, content)
+        return S.load_index(spark, folder, content)
+
+
+def _index(spark: SparkSession, root: str) -> tuple[S.TitleIndex, DataFrame]:
+    return published_index(spark, root), tables.movies(spark, root)
 
 
 # ---------------------------------------------------------------- jobs

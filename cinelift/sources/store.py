@@ -47,20 +47,26 @@ def new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_version(spark: SparkSession, folder: str, version: str) -> None:
-    """Publish a version once all of its tables are written.
+COMMIT_SCHEMA = "version string, content string, committed_at timestamp"
+
+
+def commit_version(spark: SparkSession, folder: str, version: str, content: str | None = None) -> None:
+    """Publish a version once all of its tables are written. content: a mark of what it was built from.
 
     The commit log is append-only; readers take the newest committed version, so a failed
     build never replaces the index in use.
     """
-    spark.createDataFrame([(version,)], "version string").withColumn(
+    spark.createDataFrame([(version, content)], "version string, content string").withColumn(
         "committed_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{folder}/commits")
 
 
-def latest_version(spark: SparkSession, folder: str) -> str:
-    """The newest committed version (one value read back to the driver)."""
-    row = spark.read.parquet(f"{folder}/commits").agg(F.max("version")).first()
+def latest_version(spark: SparkSession, folder: str, content: str | None = None) -> str:
+    """The newest committed version, of that content if given (one value read back to the driver)."""
+    commits = read_or_empty(spark, f"{folder}/commits", COMMIT_SCHEMA)
+    if content is not None:
+        commits = commits.where(F.col("content") == content)
+    row = commits.agg(F.max("version")).first()
     if row is None or row[0] is None:
         raise FileNotFoundError(f"no committed version under {folder}")
     return row[0]

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from cinelift.operators import models as MD
 from cinelift.plans import models
 
 
@@ -24,6 +25,15 @@ def test_rating_model_beats_mean(spark, sf001):
     assert r.rmse <= 0.95 * r.base
 
 
+def test_rating_model_takes_ids_of_any_size(spark):
+    rows = [(u * 10**15, m * 10**12, float(1 + (u + m) % 5)) for u in range(12) for m in range(9)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    model = MD.fit_rating_model(train, MD.FactorParams(rank=2, max_iter=2))
+    asked = train.select("user_id", "movie_id").union(spark.createDataFrame([(-5, 0), (0, -5)], train.schema[:2]))
+    got = model.predict(asked).collect()
+    assert len(got) == 12 * 9 + 2 and all(0.5 <= r.prediction <= 5.0 for r in got)
+
+
 def test_mood_classifier_accuracy(spark, sf001):
     out = models.mood_text_classifier(spark, sf001)
     moods = {r.mood for r in spark.read.parquet(f"{sf001}/mood_presets.parquet").collect()}

@@ -65,14 +65,38 @@ def test_complete_once_skips_stored_rows(spark):
     assert more.count() == 5
 
 
-def test_retry_only_failed(spark):
+def test_retry_replaces_stored_failures(spark):
     folder = tempfile.mkdtemp(prefix="retry-")
     prompts = _prompts(spark)
-    first = C.complete(prompts, lambda: Echo({"1", "4"}))
-    merged = {r.request_id: r for r in C.retry_failed(first, prompts, lambda: Echo({"4"}), folder).collect()}
+    C.complete_once(prompts, lambda: Echo({"1", "4"}), folder)
+    merged = {r.request_id: r for r in C.retry_failed(prompts, lambda: Echo({"4"}), folder).collect()}
     assert merged[0].attempts == 1 and merged[1].attempts == 2 and merged[1].error is None
     assert merged[4].attempts == 2 and merged[4].error is not None
     assert len(merged) == 6
+    later = {r.request_id: r for r in C.complete_once(prompts, lambda: Echo(), folder).collect()}
+    assert later[1].reply == "500/0.7: hello 1" and later[4].error is not None
+
+
+def test_stopped_job_keeps_committed_replies(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="stopped-")
+    settings = C.CompletionSettings(rows_per_commit=5)
+    whole, begun = C.complete, []
+
+    def stops_at_third(part, *rest):
+        begun.append(part.count())
+        if len(begun) == 3:
+            raise KeyboardInterrupt
+        return whole(part, *rest)
+
+    monkeypatch.setattr(C, "complete", stops_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        C.complete_once(_prompts(spark, 20), lambda: Echo(), folder, settings)
+    kept = C.stored_replies(spark, folder).count()
+    assert kept == sum(begun[:2]) > 0
+    monkeypatch.setattr(C, "complete", whole)
+    sent = _prompts(spark, 20).join(C.stored_replies(spark, folder), "request_id", "left_anti").count()
+    assert sent == 20 - kept
+    assert C.complete_once(_prompts(spark, 20), lambda: Echo(), folder, settings).count() == 20
 
 
 def test_mood_prompts_shape(spark, odd):
