@@ -65,7 +65,11 @@ def _per_batch(
     """Answer each micro-batch with a batch plan and overwrite that batch's output folder."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        answer(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.persist()  # an answer uses its requests more than once
+        try:
+            answer(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return (
         stream.writeStream.foreachBatch(run)
