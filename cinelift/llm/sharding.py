@@ -5,7 +5,9 @@ key. A shard takes rows up to its bound; the rest walk on to the next shard cloc
 room. A shard that joins takes rows mostly into itself, as on any hash ring.
 
 The walk is worked out on counts per arc between two points: `shards * points` numbers, however
-many rows there are. Rows then find their shard by their rank within the arc.
+many rows there are. Rows then find their shard by their rank within the arc. Ranks are counted in
+cells, small parts of an arc, and a cell adds the counts of those before it. The rows of one key
+are spread over several cells, so neither a long arc nor a very frequent key burdens one task.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ SHARDS = 24
 POINTS = 64
 #: Equal sectors of the ring; points lie on sector ends.
 SECTORS = 1 << 16
+#: Cells of a sector; a row's content decides between them.
+LANES = 32
 
 
 def ring(spark: SparkSession, shards: int, points: int = POINTS) -> DataFrame:
@@ -98,17 +102,25 @@ def assign_shards(
     place = F.xxhash64(F.lit("ring key"), F.col(f"`{key}`")).alias("place")
     arcs = ring(rows.sparkSession, shards, points)
     sectors = F.broadcast(_sector_arcs(arcs))  # SECTORS rows
-    placed = rows.select(row, place).withColumn("sector", F.pmod("place", F.lit(SECTORS)))
-    loads = cut_lineage(placed.groupBy("sector").count())
-    loads = loads.join(sectors, "sector").groupBy("arc").agg(F.sum("count").alias("n"))
+    placed = rows.select(row, place).withColumns(
+        {"sector": F.pmod("place", F.lit(SECTORS)), "lane": F.pmod(F.xxhash64("row"), F.lit(LANES))}
+    )
+    cells = cut_lineage(placed.groupBy("sector", "lane").agg(F.count("*").alias("n"))).join(sectors, "sector")
+    loads = cells.groupBy("arc").agg(F.sum("n").alias("n"))
     total = loads.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     parts = _walk(loads.join(arcs, "arc"), total, shards, slack).groupBy("arc").agg(
         F.collect_list(F.struct("shard", "rank_from", "rank_to", "slot_from")).alias("parts")
     )
-    counted = placed.groupBy("sector", "place", "row").agg(F.count("*").alias("copies")).join(sectors, "sector")
-    order = W.partitionBy("arc").orderBy("place", "row").rowsBetween(W.unboundedPreceding, 0)
+    ahead = W.partitionBy("arc").orderBy("sector", "lane").rowsBetween(W.unboundedPreceding, -1)
+    cells = cells.withColumn("before", F.coalesce(F.sum("n").over(ahead), F.lit(0))).join(parts, "arc")
+    counted = placed.groupBy("sector", "lane", "place", "row").agg(F.count("*").alias("copies"))
+    order = W.partitionBy("sector", "lane").orderBy("place", "row").rowsBetween(W.unboundedPreceding, 0)
     # A row's copies have the ranks from upto - copies to upto - 1 within the arc.
-    ranked = counted.withColumn("upto", F.sum("copies").over(order)).join(parts, "arc")
+    ranked = (
+        counted.withColumn("within", F.sum("copies").over(order))
+        .join(cells.select("sector", "lane", "before", "parts"), ["sector", "lane"])
+        .withColumn("upto", F.col("before") + F.col("within"))
+    )
     each = ranked.select("row", "parts", F.expr("explode(sequence(upto - copies, upto - 1))").alias("rank"))
     part = F.filter("parts", lambda p: (p.rank_from <= F.col("rank")) & (F.col("rank") < p.rank_to))[0]
     return each.select("row", "rank", part.alias("part")).select(

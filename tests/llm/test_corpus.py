@@ -51,6 +51,14 @@ def test_shards_are_balanced_and_slots_gapless(spark):
     assert Counter(r.doc_id for r in got) == Counter(r.doc_id for r in rows.collect())
 
 
+def test_a_frequent_key_is_spread_over_tasks(spark):
+    rows = spark.range(6000).select((F.col("id") % 3 * F.col("id")).alias("doc_id"), F.col("id").alias("n"))  # a third has id 0
+    got = sharding.assign_shards(rows, shards=5).collect()
+    by = Counter(r.shard for r in got)
+    assert sorted(r.n for r in got) == list(range(6000)) and max(by.values()) - min(by.values()) <= 1
+    assert all(sorted(r.slot for r in got if r.shard == s) == list(range(n)) for s, n in by.items())
+
+
 def test_a_new_shard_moves_few_rows(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     place = lambda n: {r.doc_id: r.shard for r in sharding.assign_shards(rows, shards=n, slack=0.25).collect()}
