@@ -34,6 +34,8 @@ MAX_BITS = 2
 HASH_SEED = 42
 #: Shingles hashed at a time, fingerprints indexed at a time, node pairs compared at a time.
 SHINGLE_CHUNK, INDEX_ROWS, PAIR_CHUNK = 1 << 16, 1 << 20, 1 << 20
+#: A fingerprint with more than one in so many documents is joined without a shuffle.
+FREQUENT = 1000
 #: Bits that each level of the hierarchy adds below the shared block.
 LEVEL_BITS = 11
 
@@ -208,7 +210,7 @@ def near_duplicates(
     empty result. Other columns are ignored.
     """
     hashed = cut_lineage(fingerprints(docs, shingle_words))
-    distinct = hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    distinct = hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     roots = connected(links(distinct.select("fp"), max_bits))
     of_root = (
         roots.join(distinct, roots.node == distinct.fp)
@@ -216,13 +218,15 @@ def near_duplicates(
         .agg(F.min("first_id").alias("component_id"))
     )
     linked = roots.join(of_root, "root").select(F.col("node").alias("fp"), "component_id")
-    # Stored, so that the join below can split a fingerprint that very many documents share.
     members = cut_lineage(
         distinct.join(linked, "fp", "left").select(
-            "fp", F.coalesce("component_id", "first_id").alias("component_id")
+            "fp", "n", F.coalesce("component_id", "first_id").alias("component_id")
         )
     )
-    return hashed.join(members, "fp").select(
+    total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = F.broadcast(members.where(F.col("n") * FREQUENT > total))  # fewer than FREQUENT rows
+    rest = hashed.join(frequent, "fp", "left_anti").join(members, "fp")
+    return hashed.join(frequent, "fp").unionByName(rest).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

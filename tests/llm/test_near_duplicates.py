@@ -37,6 +37,14 @@ def test_documents_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(slow_components(codes, 2))
 
 
+def test_frequent_and_rare_fingerprints_give_one_result(spark, monkeypatch):
+    texts = [prose(0, 30)] * 30 + [prose(k % 20, 30) for k in range(40)]
+    docs = documents(spark, texts)
+    together = sorted(simhash.near_duplicates(docs).collect())
+    monkeypatch.setattr(simhash, "FREQUENT", 3)  # only the first text is frequent
+    assert sorted(simhash.near_duplicates(docs).collect()) == together and len(together) == 70
+
+
 def test_links_of_dense_groups_equal_brute_force(spark):
     r = np.random.default_rng(5)
     centres = r.integers(0, 1 << 63, 6)
