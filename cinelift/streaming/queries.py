@@ -268,15 +268,22 @@ COUNTS_SCHEMA = "movie_id long, like_rows long, likers long"
 PAIRS_SCHEMA = "user_id long, movie_id long"
 
 
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    """Each movie's counts from the last batch that changed them."""
+    last = F.max(F.struct("batch_id", "like_rows", "likers")).alias("last")
+    return counts.groupBy("movie_id").agg(last).select("movie_id", "last.like_rows", "last.likers")
+
+
 def like_counts_stream(
     ratings: DataFrame, state: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW,
     min_rating: float = 4.0,
 ) -> StreamingQuery:
     """Keep per-movie like rows and distinct likers current as ratings stream in.
 
-    Kept as tables under `state`: the (user, movie) pairs seen so far, appended per batch, and
-    one version of the counts per batch. Batch n reads only pairs and counts of earlier
-    batches, so replaying it after a stop recomputes the same version and counts nothing twice.
+    Kept as tables under `state`: the (user, movie) pairs seen so far and the counts, both
+    appended per batch. A batch writes the new counts of its own movies only; a movie's newest
+    row holds. Batch n reads only pairs and counts of earlier batches, so replaying it after a
+    stop writes the same rows again and counts nothing twice.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -296,11 +303,10 @@ def like_counts_stream(
                   "movie_id", "left")
         )
         before = read_or_empty(spark, f"{state}/counts", COUNTS_SCHEMA + ", batch_id long")
-        latest = before.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        previous = before.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
-        merged = previous.join(added, "movie_id", "full_outer").select(
+        previous = _newest_counts(before.where(F.col("batch_id") < batch_id))
+        merged = added.join(previous, "movie_id", "left").select(
             "movie_id",
-            (F.coalesce("like_rows", F.lit(0)) + F.coalesce("d_rows", F.lit(0))).alias("like_rows"),
+            (F.coalesce("like_rows", F.lit(0)) + F.col("d_rows")).alias("like_rows"),
             (F.coalesce("likers", F.lit(0)) + F.coalesce("d_likers", F.lit(0))).alias("likers"),
         )
         merged.write.mode("overwrite").parquet(f"{state}/counts/batch_id={batch_id}")
@@ -314,7 +320,5 @@ def like_counts_stream(
 
 
 def read_like_counts(spark: SparkSession, state: str) -> DataFrame:
-    """The newest version of the maintained counts."""
-    counts = read_or_empty(spark, f"{state}/counts", COUNTS_SCHEMA + ", batch_id long")
-    newest = counts.select(F.max("batch_id")).scalar()
-    return counts.where(F.col("batch_id") == newest).select("movie_id", "like_rows", "likers")
+    """The maintained counts as of the last batch."""
+    return _newest_counts(read_or_empty(spark, f"{state}/counts", COUNTS_SCHEMA + ", batch_id long"))
