@@ -36,6 +36,10 @@ FUZZY_NOTICES = (
     Notice("apache", "under the apache license", 2),
     Notice("mozilla", "mozilla public license", 2),
     Notice("mit", "permission is hereby granted free of charge", 4),
+    Notice("mit", "under the mit license", 1),  # two edits would take in the MPL and SIL licenses
+    Notice("mit", "mit license", 0),  # one edit would take in "it license" and "omit license"
+    Notice("mit", "mit licence", 0),
+    Notice("mit", "mit licensed", 0),
     Notice("bsd", "redistribution and use in source and binary forms", 5),
     Notice("cc-by", "creative commons attribution", 3),
     Notice("cc-by-nc", "cc by nc", 0),
