@@ -4,7 +4,8 @@ The test items form a BM25 inverted index. Every passage of every document is a
 scored as a share of the item's own score, so 1.0 means that the passage has all of the item's
 words. Block-max pruning keeps this cheap: an item is scored only if the largest weights in its
 block can reach the threshold for that passage. All items above the threshold are then verified
-word by word: both the question and the answer must be in the text.
+word by word: both the question and the answer must be in the text, either as word runs in any
+order or one after the other with a few words changed.
 
 The index covers the test items, never the documents, and is built in blocks of bounded size, so
 that each block fits a task's memory however many items there are.
@@ -66,6 +67,41 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(covered) / len(part)
 
 
+def _edits(part: np.ndarray, passage: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Fewest words to change, add or drop so that part ends at each place of passage. before is
+    what it costs to start at each place; both have one entry more than passage."""
+    steps, cost = np.arange(len(before)), before
+    for word in part:
+        here = cost + 1
+        here[1:] = np.minimum(here[1:], cost[:-1] + (passage != word))
+        cost = np.minimum.accumulate(here - steps) + steps
+    return cost
+
+
+def aligned(
+    question: list[bytes], answer: list[bytes], passage: list[bytes], min_overlap: float
+) -> tuple[float, float] | None:
+    """Shares of question and answer left unchanged where passage has them one after the other, or
+    None if it doesn't.
+
+    The item as a whole must reach min_overlap, and so must each part, except that one word of a
+    short part may differ. A part of a single word must stand as it is: with another word in its
+    place, it isn't there.
+    """
+    sizes = len(question), len(answer)
+    spare = [int(n * (1 - min_overlap) + 1e-9) for n in (*sizes, sum(sizes))]
+    most = [max(k, int(n > 1)) for k, n in zip(spare, sizes)]
+    code = {w: i for i, w in enumerate({*question, *answer})}
+    q, a, text = (np.array([code.get(w, -1) for w in part], np.int64) for part in (question, answer, passage))
+    ends = _edits(q, text, np.zeros(len(text) + 1, np.int64))
+    for changed in range(int(ends.min()), min(most[0], spare[2]) + 1):
+        start = np.where(ends <= changed, 0, len(text) + sum(sizes))
+        more = int(_edits(a, text, start).min())
+        if more <= min(most[1], spare[2] - changed):
+            return 1 - changed / max(1, sizes[0]), 1 - more / max(1, sizes[1])
+    return None
+
+
 def _ranges(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, position) over the runs first[row] .. first[row] + count[row] - 1."""
     row = np.repeat(np.arange(len(count)), count)
@@ -174,8 +210,12 @@ class ItemIndex:
                     more = len(question) + len(answer)
                     near = chunk[t][max(0, lo * STRIDE - more) : (hi + 2) * STRIDE + more]
                     q, a = overlap(question, near), overlap(answer, near)
-                    if min(q, a) >= min_overlap:
-                        yield first + t, item_id, min(score, 1.0), q, a
+                    if min(q, a) < min_overlap:
+                        found = aligned(question, answer, near, min_overlap)
+                        if not found:
+                            continue
+                        q, a = found
+                    yield first + t, item_id, min(score, 1.0), q, a
                 chunk, size, first = [], 0, n
             chunk.append(words(text))
             size += len(chunk[-1])
@@ -195,7 +235,8 @@ def find_leaks(
     docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP
 ) -> DataFrame:
     """One row per document and test item found in it: doc_id, item_id, the best passage's score,
-    and the overlap of question and answer.
+    and the overlap of question and answer. One changed word can bring the overlap of a short part
+    below min_overlap; `aligned` says when the item still counts.
 
     Null and empty texts contain nothing. Repeated rows of docs repeat their result; a document
     without id is reported with a null id. Without items or documents the result is empty. Other
