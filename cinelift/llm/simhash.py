@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cinelift.llm.components import connected
 from cinelift.session import cut_lineage
@@ -60,19 +61,21 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(shingles)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) per row of docs; fp is the fingerprint as a signed bigint. Null text counts
-    as empty and gets fingerprint 0."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fp) and the columns named in carry per row of docs; fp is the fingerprint as a
+    signed bigint. Null text counts as empty and gets fingerprint 0."""
+    carried = docs.select(*carry).schema.fields
+    kind = StructType([StructField("doc_id", LongType()), StructField("fp", LongType()), *carried])
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = b.column(1).cast(pa.binary()).to_pylist()
             fps = np.array([fingerprint(t or b"", shingle_words) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0).cast(pa.int64()), pa.array(fps.view(np.int64))], ["doc_id", "fp"]
+                [b.column(0).cast(pa.int64()), pa.array(fps.view(np.int64)), *b.columns[2:]], kind.names
             )
 
-    return docs.select("doc_id", "text").mapInArrow(hash_batches, "doc_id bigint, fp bigint")
+    return docs.select("doc_id", "text", *carry).mapInArrow(hash_batches, kind)
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -231,15 +234,30 @@ def near_duplicates(
     )
 
 
-def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """docs without near duplicates: of each component, the row with the smallest doc_id stays.
+def keep_one_of_each(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """docs without near duplicates: one row of each component stays.
 
-    Rows without doc_id cannot be named as a duplicate and stay. Of rows that repeat a doc_id one
-    stays. Columns are those of docs.
+    Only texts decide what is dropped: ids may be null or repeated. The row that stays is the one
+    with the smallest doc_id, one without id only if no other has one. Columns are those of docs.
     """
-    firsts = near_duplicates(docs, **options).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    # Rows with the same key have the same id and text, so it doesn't matter which of them stays.
+    own = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text"))
+    key = F.unhex(F.md5(F.concat_ws(":", *own))).alias("key")
+    hashed = cut_lineage(fingerprints(docs.select("doc_id", "text", key), shingle_words, ("key",)))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    firsts = hashed.groupBy("fp").agg(F.min(first).alias("first"))
+    roots = connected(links(firsts.select("fp"), max_bits))
+    kept = (
+        firsts.join(roots, firsts.fp == roots.node, "left")
+        .groupBy(F.coalesce("root", "fp").alias("root"))
+        .agg(F.min("first").alias("first"))
+        .select("first.key")
+    )
+    # Repeated rows go before the join: each task then sends one of them.
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:

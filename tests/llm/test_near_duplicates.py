@@ -37,6 +37,14 @@ def test_documents_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(slow_components(codes, 2))
 
 
+def test_ids_do_not_decide_what_is_dropped(spark):
+    a, b, c, d = (prose(k, 60) for k in range(4))
+    rows = [(7, a), (7, b), (7, b), (None, c), (None, c), (None, d), (9, d), (3, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, a), (7, b), (None, c), (9, d)], key=str)
+
+
 def test_frequent_and_rare_fingerprints_give_one_result(spark, monkeypatch):
     texts = [prose(0, 30)] * 30 + [prose(k % 20, 30) for k in range(40)]
     docs = documents(spark, texts)
