@@ -223,8 +223,8 @@ class ItemIndex:
 
 def item_indexes(items: DataFrame, per_index: int = ITEMS_PER_INDEX) -> Iterator[ItemIndex]:
     """Indexes over all items (item_id, text), each of about per_index items at most. Items
-    without words or without id are left out: they can't be found or named."""
-    usable = items.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+    without text are left out: they can't be found."""
+    usable = items.where("text IS NOT NULL").select("item_id", "text").distinct()
     parts = -(-usable.count() // per_index)
     for part in range(parts):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
@@ -238,8 +238,8 @@ def find_leaks(
     and the overlap of question and answer. One changed word can bring the overlap of a short part
     below min_overlap; `aligned` says when the item still counts.
 
-    Null and empty texts contain nothing. Repeated rows of docs repeat their result; a document
-    without id is reported with a null id. Without items or documents the result is empty. Other
+    Null and empty texts contain nothing. Repeated rows of docs repeat their result; documents and
+    items without id are reported with a null id. Without items or documents the result is empty. Other
     columns are ignored.
     """
     spark = docs.sparkSession

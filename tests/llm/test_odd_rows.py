@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelift.llm import (
     chat, decontamination, licenses, mixing, pii, quality, secrets, sharding, simhash, toxicity,
 )
-from tests.llm.rows import SCHEMA, odd_documents
+from tests.llm.rows import SCHEMA, odd_documents, prose
 
 ITEMS = "item_id bigint, text string"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -62,6 +62,13 @@ def test_leaks_of_odd_rows(spark):
     assert decontamination.find_leaks(odd_documents(spark), spark.createDataFrame([], ITEMS)).count() == 0
 
 
+def test_items_without_id_are_found(spark):
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} {prose(2, 20)} {prose(3, 50)}"), (2, prose(4, 90))], "doc_id bigint, text string")
+    unnamed = spark.createDataFrame([(None, prose(2, 20)), (None, prose(5, 20)), (None, None)], ITEMS)
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, unnamed).collect()] == [(1, None)]
+    assert [r.doc_id for r in decontamination.drop_leaked(docs, unnamed).collect()] == [2]
+
+
 def test_chat_of_odd_rows(spark):
     kind = "conv_id bigint, turn bigint, role string, text string, window string"
     rows = [(1, 0, "user", None, "x"), (1, 0, "user", None, "x"), (1, None, None, "hi", "x"), (None, 1, "user", "hi", "x")]
