@@ -23,6 +23,7 @@ from cinelift.functions.text import strip_ws
 DEBOUNCE_MS = 800
 BUCKET_SECONDS = 3600
 MIN_CHARS = 3
+LATENESS_SECONDS = 24 * 3600
 
 SETTLED_COLUMNS = ["event_id", "kind", "user_id", "at", "text"]
 
@@ -72,6 +73,28 @@ def settled_queries(
     )
 
 
+def on_time(events: DataFrame, latest_us: int | None, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """The events that are not late: at most lateness_seconds behind every event that arrived before.
+
+    latest_us: the largest ts, in epoch microseconds, of what arrived before these events, if any.
+    Events arrive by (received_at, event_id). The largest ts so far is found within each minute of
+    arrivals, and over the minutes from one row each, so no task sees all events.
+    """
+    us = F.unix_micros("ts")
+    minute = F.floor(F.unix_micros("received_at") / F.lit(60_000_000))
+    arrived = events.withColumns({"_us": us, "_minute": minute})
+    so_far = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = arrived.groupBy("_minute").agg(F.max("_us").alias("_newest")).select(
+        "_minute", F.max("_newest").over(so_far(Window.orderBy("_minute"))).alias("_before")
+    )
+    within = F.max("_us").over(so_far(Window.partitionBy("_minute").orderBy("received_at", "event_id")))
+    newest = F.greatest(F.lit(latest_us).cast("long"), "_before", within)
+    return (
+        arrived.join(before, "_minute").withColumn("_late", F.col("_us") < newest - lateness_seconds * 1_000_000)
+        .where("_late IS NOT TRUE").select(*events.columns)
+    )
+
+
 def transcripts(turns: DataFrame) -> DataFrame:
     """(conv_id, n_turns, has_gaps, transcript) per conversation.
 

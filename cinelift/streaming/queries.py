@@ -9,12 +9,14 @@ Outputs are exactly-once under restarts:
 - jobs that answer a micro-batch with a batch plan (search, recommendation, model calls) use
   ``foreachBatch`` and overwrite ``batch_id=<n>`` of the output, so replaying batch n after a
   stop replaces what it wrote before instead of adding to it;
-- model calls go through ``complete_once``, which skips request ids with a stored reply, so a
-  replayed batch does not call the backend again.
-
-Settled queries use event-time session windows with a watermark: a group is emitted once no
-event that is still on time could extend it, and never retracted. Groups still open when a
-finite replay ends close once an event far enough ahead moves the watermark past them.
+- model calls note each request before it is sent, so a request reaches the backend once at most,
+  wherever a stop falls (see ``operators.completion``).
+
+Settled queries take two streams. The first judges each event against all that arrived before it
+and stores those that are not late. The second keeps typing events by user and minute until no
+event that is still on time could follow them, then emits what settled, never to be retracted.
+What is still open when a finite replay ends closes once an event far enough ahead moves the
+watermark past it.
 """
 
 from __future__ import annotations
@@ -38,8 +40,6 @@ from cinelift.plans.validation import split_ratings
 from cinelift.sources.requests import parse_chat_requests, parse_mood_requests
 from cinelift.sources.store import read_or_empty
 
-LATENESS = "24 hours"
-
 Trigger = dict[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
@@ -88,40 +88,88 @@ def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- settled queries
 
 
+EVENT_SCHEMA = "event_id long, user_id long, ts timestamp, text string, is_submit boolean, received_at timestamp"
+
+
+def on_time_events_stream(
+    events: DataFrame, out: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW,
+    lateness_seconds: int = T.LATENESS_SECONDS,
+) -> StreamingQuery:
+    """Store the keystrokes that are not late, judged one by one against all earlier arrivals.
+
+    A Spark watermark moves once per micro-batch, so it cannot tell that an event is late against
+    another one of its own batch. Each batch therefore stores its newest time, after its events;
+    the next one starts from there. A batch replayed after a stop is skipped if it was finished.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = read_or_empty(spark, f"{out}/newest", "newest_us long, batch_id long")
+        done, latest = newest.agg(
+            F.max(F.when(F.col("batch_id") == batch_id, True)), F.max(F.when(F.col("batch_id") < batch_id, F.col("newest_us")))
+        ).first()
+        if done:
+            return
+        batch.persist()
+        try:
+            T.on_time(batch, latest, lateness_seconds).write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
+            batch.agg(F.max(F.unix_micros("ts")).alias("newest_us")).write.mode("overwrite").parquet(
+                f"{out}/newest/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    return (
+        events.select(*(f.split()[0] for f in EVENT_SCHEMA.split(", "))).writeStream.foreachBatch(run)
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    )
+
+
+def on_time_events(spark: SparkSession, out: str) -> DataFrame:
+    """The events that on_time_events_stream stores, as a stream. One that is stored twice, because
+    a stop fell between its batch and the note that the batch is done, is dropped downstream."""
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
+    return reader.option("ignoreMissingFiles", True).parquet(f"{out}/events")
+
+
 def settled_queries_stream(
     events: DataFrame,
     out: str,
     checkpoint: str,
     trigger: Trigger = AVAILABLE_NOW,
     gap_ms: int = T.DEBOUNCE_MS,
-    lateness: str = LATENESS,
+    lateness_seconds: int = T.LATENESS_SECONDS,
 ) -> list[StreamingQuery]:
-    """Settled and submitted queries from a keystroke stream; two queries, one per kind.
+    """Settled and submitted queries from a stream of keystrokes that are on time; two queries, one
+    per kind. Repeated deliveries of an event are dropped.
 
-    Repeated deliveries of an event are dropped (copies share event_id and ts); events more
-    than `lateness` behind the newest event seen are late and ignored.
+    Typing events are kept by user and minute, so an account that types without pause is spread over
+    tasks. What decides whether the last event of a minute settled may lie in the next minute, so
+    events within the gap after a full minute are kept with the minute before as well.
     """
-    ev = (
-        events.select("event_id", "user_id", "ts",
-                      F.coalesce("text", F.lit("")).alias("text"), "is_submit")
-        .withWatermark("ts", lateness)
-        .dropDuplicates(["event_id", "ts"])
-    )
+    ev = events.select("event_id", "user_id", "ts", F.coalesce("text", F.lit("")).alias("text"), "is_submit")
+    # Minutes start up to 60 seconds and a gap before their events; nothing on time may be dropped.
+    delay = f"{lateness_seconds + 120 + gap_ms // 1000} seconds"
     keep = F.length(strip_ws("text")) >= T.MIN_CHARS
-    last = F.max(F.struct("ts", "event_id", "text")).alias("last")
-    settled = (
+
+    us = F.unix_micros("ts")
+    minute = lambda t: F.timestamp_seconds(F.floor(t / F.lit(60_000_000)) * 60)
+    by_minute = (
         ev.where(~F.col("is_submit"))
-        .groupBy("user_id", F.session_window("ts", f"{gap_ms} milliseconds"))
-        .agg(last)
-        .select(
-            F.col("last.event_id").alias("event_id"),
-            F.lit("settled").alias("kind"),
-            "user_id",
-            F.col("last.ts").alias("at"),
-            F.col("last.text").alias("text"),
-        )
+        .withColumn("minute", F.explode(F.array_distinct(F.array(minute(us), minute(us - gap_ms * 1000)))))
+        .withWatermark("minute", delay)
+        .dropDuplicates(["event_id", "minute"])
+        .groupBy("user_id", F.window("minute", "1 minute"))
+        .agg(F.sort_array(F.collect_list(F.struct(us.alias("us"), "event_id", "text"))).alias("typed"))
     )
-    submitted = ev.where(F.col("is_submit")).select(
+    own = F.col("typed.us")
+    last_of_group = lambda e, i: (e.us < F.unix_micros("window.end")) & (e.us >= F.unix_micros("window.start")) & (
+        F.get(own, i + 1).isNull() | (F.get(own, i + 1) - e.us > gap_ms * 1000)
+    )
+    settled = by_minute.select("user_id", F.explode(F.filter("typed", last_of_group)).alias("e")).select(
+        "e.event_id", F.lit("settled").alias("kind"), "user_id", F.timestamp_micros("e.us").alias("at"), "e.text"
+    )
+    submitted = ev.where("is_submit").withWatermark("ts", delay).dropDuplicates(["event_id", "ts"]).select(
         "event_id", F.lit("submitted").alias("kind"), "user_id", F.col("ts").alias("at"), "text"
     )
     return [
@@ -166,6 +214,8 @@ LIVE_SCHEMA = "event_id long, kind string, match_id long, rank int, movie_id lon
 
 # ---------------------------------------------------------------- requests
 
+SEND_ONCE = C.CompletionSettings(send_once=True, rows_per_commit=5_000)
+
 
 def search_request_stream(
     requests: DataFrame, index: S.TitleIndex, movies: DataFrame, out: str, checkpoint: str,
@@ -215,14 +265,14 @@ def mood_request_stream(
     make_backend: C.BackendFactory, out: str, checkpoint: str, replies: str,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Answer mood requests as they arrive; replies are stored by request id before the
-    batch commits, so no request reaches the backend twice, also across restarts."""
+    """Answer mood requests as they arrive. No request reaches the backend twice, also across
+    restarts; one that a stop interrupted gets the fallback text and an error."""
 
     def answer(batch: DataFrame) -> DataFrame:
         parsed = parse_mood_requests(batch, presets)
         ok = parsed.where(F.col("status") == "ok")
         cands = M.candidates_for(ok, index, movies)
-        return M.mood_answers(parsed, cands, make_backend, replies)
+        return M.mood_answers(parsed, cands, make_backend, replies, settings=SEND_ONCE)
 
     return _per_batch(requests, out, checkpoint, answer, trigger)
 
@@ -232,11 +282,11 @@ def chat_request_stream(
     replies: str, trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Answer chat requests as they arrive; a double submit is answered once (by id, as for
-    searches), and stored replies guard the backend across restarts."""
+    searches). The backend is guarded as in mood_request_stream."""
     unique = requests.dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame) -> DataFrame:
-        return M.chat_answers(parse_chat_requests(batch), make_backend, replies)
+        return M.chat_answers(parse_chat_requests(batch), make_backend, replies, SEND_ONCE)
 
     return _per_batch(unique, out, checkpoint, answer, trigger)
 
