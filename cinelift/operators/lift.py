@@ -267,3 +267,18 @@ def recommend(
     """(seed_id, rank, movie_id, title, genres, score) for every seed with kept rows."""
     scores = lift_scores(likes, seeds, params, estimate_audience)
     return with_catalogue(top_candidates(scores, params.k, exclude_seed), movies)
+
+
+def related_of(support: DataFrame, counts: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """(seed_id, rank, movie_id): the k best candidates other than the seed, without those missing
+    from the catalogue. Ranks need only co and n, so no audience is counted for them."""
+    n = counts.select("movie_id", F.col("like_rows").alias("n"))
+    ranked = top_candidates(support.join(n, "movie_id").withColumn("score", F.lit(None).cast("double")), k, exclude_seed=True)
+    return ranked.join(movies.select("movie_id"), "movie_id", "left_semi").select("seed_id", "rank", "movie_id")
+
+
+def related_movies(likes: DataFrame, movies: DataFrame, seeds: DataFrame, params: LiftParams = LiftParams()) -> DataFrame:
+    """(seed_id, rank, movie_id): the lists of recommend with exclude_seed, without their scores."""
+    counts = cut_lineage(item_like_counts(likes))
+    support = co_like_support(seed_fans(seeds, likes), likes, counts, params.threshold, params.pairs_per_cell)
+    return related_of(support, counts, movies, params.k)

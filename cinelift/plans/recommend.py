@@ -207,7 +207,7 @@ def recommend_all_items(spark: SparkSession, root: str) -> DataFrame:
     return write_table(all_item_recommendations(spark, root), folder)
 
 
-def _all_items_ctes(exclude_seed: bool) -> str:
+def all_items_ctes(exclude_seed: bool) -> str:
     """RANKED_CTES with every catalogue movie as a seed (and optionally the seed left out)."""
     seeds_cte = "seeds AS (SELECT DISTINCT seed_id FROM checked WHERE status = 'ok')"
     body = RANKED_CTES.replace(
@@ -219,7 +219,7 @@ def _all_items_ctes(exclude_seed: bool) -> str:
 
 
 def _all_items_sql(exclude_seed: bool) -> str:
-    return f"""WITH {_all_items_ctes(exclude_seed)}
+    return f"""WITH {all_items_ctes(exclude_seed)}
 SELECT seed_id, rank, movie_id, title, genres, score FROM recs"""
 
 
@@ -241,7 +241,7 @@ def match_percent_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-MATCH_PERCENT_SQL = f"""WITH {_all_items_ctes(False)}
+MATCH_PERCENT_SQL = f"""WITH {all_items_ctes(False)}
 SELECT seed_id, rank, movie_id, CAST(least(100, round(score * 5)) AS INTEGER) AS match_percent
 FROM recs"""
 
@@ -283,7 +283,7 @@ def movie_lookup(spark: SparkSession, root: str) -> DataFrame:
     status = F.when(
         (F.col("status") == "ok") & F.col("movie_id").isNull(), F.lit("not_found")
     ).otherwise(F.col("status"))
-    return checked.join(m, "seed_id", "left").select(
+    return lookup(checked, m, "seed_id", by="request_id", answers_per_key=1).select(
         "request_id", status.alias("status"), "movie_id", "title", "genres", "clean_title"
     )
 

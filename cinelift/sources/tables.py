@@ -24,6 +24,15 @@ def ratings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ratings").select("user_id", "movie_id", "rating", "ts")
 
 
+def imported_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events taken over from another service, in the form of ratings."""
+    return read_table(spark, root, "imported_ratings").select("user_id", "movie_id", "rating", "ts")
+
+
+def search_timings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "search_timings")
+
+
 def search_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_requests")
 
