@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -112,9 +113,11 @@ def find_notices(docs: DataFrame, exact=EXACT_NOTICES, fuzzy=FUZZY_NOTICES) -> D
                 own = [w for w in own if w]
                 line = b" " + b" ".join(own) + b" "
                 sizes.append(len(own))
+                spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
+                word = lambda place: int(np.searchsorted(spaces, place)) - 1
                 found.append([
-                    {"label": s.notice.label, "exact": is_exact, "first_word": line.count(b" ", 0, i) - 1,
-                     "last_word": line.count(b" ", 0, j) - 1, "errors": e,
+                    {"label": s.notice.label, "exact": is_exact, "first_word": word(i),
+                     "last_word": word(j), "errors": e,
                      "text": line[i:j].decode("utf-8", "replace")}
                     for is_exact, s in searches for i, j, e in s.spans(line)
                 ])

@@ -67,6 +67,9 @@ FEATURES = (
 )
 ROUNDS = 30
 
+#: Matches of a pattern that are listed at a time.
+BLOCK = 256
+
 
 def _matches(kind: str, test: str, pattern: str, valid: str) -> str:
     """SQL for the valid matches of a pattern as (kind, start, end, value), left to right.
@@ -74,13 +77,19 @@ def _matches(kind: str, test: str, pattern: str, valid: str) -> str:
     Splitting at the pattern gives the text between matches, so running lengths give positions.
     """
     literal = pattern.replace("\\", "\\\\")
-    return f"""IF({test}, get(transform(array(struct(regexp_extract_all(_text, '{literal}', 0) AS m, split(_text, '{literal}', -1) AS gap)), t ->
-      filter(aggregate(sequence(0, size(t.m)), named_struct('at', 0L, 'out', cast(array() AS array<struct<kind:string,start:bigint,end:bigint,value:string>>)),
-        (a, i) -> IF(i = size(t.m), a, named_struct(
+    span = "struct<kind:string,start:bigint,end:bigint,value:string>"
+    # An array grows by copying. Blocks of matches keep that in proportion to the matches.
+    block = f"""aggregate(sequence(b * {BLOCK}, least(greatest(size(t.m) - 1, 0), b * {BLOCK} + {BLOCK - 1})),
+        named_struct('at', done.at, 'out', cast(array() AS array<{span}>)),
+        (a, i) -> IF(i >= size(t.m), a, named_struct(
           'at', a.at + length(get(t.gap, i)) + length(get(t.m, i)),
           'out', a.out || array(named_struct('kind', '{kind}', 'start', a.at + length(get(t.gap, i)),
-                                             'end', a.at + length(get(t.gap, i)) + length(get(t.m, i)), 'value', get(t.m, i))))),
-        a -> a.out), x -> get(transform(array(x.value), m -> {valid}), 0))), 0), array())"""
+                                             'end', a.at + length(get(t.gap, i)) + length(get(t.m, i)), 'value', get(t.m, i))))))"""
+    return f"""IF({test}, get(transform(array(struct(regexp_extract_all(_text, '{literal}', 0) AS m, split(_text, '{literal}', -1) AS gap)), t ->
+      filter(flatten(aggregate(sequence(0, cast(greatest(size(t.m) - 1, 0) div {BLOCK} AS int)),
+        named_struct('at', 0L, 'out', cast(array() AS array<array<{span}>>)),
+        (done, b) -> get(transform(array({block}), x -> named_struct('at', x.at, 'out', done.out || array(x.out))), 0),
+        done -> done.out)), x -> get(transform(array(x.value), m -> {valid}), 0))), 0), array())"""
 
 
 def candidates(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelift.llm.sampling import chosen
 from cinelift.sources.tables import read_table
 
 #: Kind, pattern, the group that holds the secret. Shorter candidates don't match.
@@ -46,6 +47,17 @@ def known_secrets(text: str) -> list[tuple[str, int, int, str]]:
     ]
 
 
+def _merged(found: list[tuple[str, int, int, str]]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover, from left to right."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted((s, e) for _, s, e, _ in found):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
+
+
 def _pairs(tokens: list[str]) -> np.ndarray:
     """Counts of neighbouring characters as a 128 x 128 table."""
     codes = np.frombuffer(" ".join(tokens).encode("ascii", "replace"), np.uint8).astype(np.int64)
@@ -56,9 +68,9 @@ def labelled_tokens(text: str) -> tuple[list[str], list[str]]:
     """(identifiers, secrets) in text: the values of known forms are secrets; words, and pairs of
     words written as identifiers usually are, are not."""
     found = known_secrets(text)
-    for _, start, end, _ in found:
-        text = text[:start] + " " * (end - start) + text[end:]
-    words = _WORD.findall(text)
+    taken = _merged(found)
+    rest = [text[a:b] for a, b in zip([0, *(e for _, e in taken)], [*(s for s, _ in taken), len(text)])]
+    words = _WORD.findall(" ".join(rest))
     joined = [f"{a}_{b}" if len(a) % 2 else a + b.capitalize() for a, b in zip(words[::2], words[1::2])]
     return words + joined, [value for *_, value in found]
 
@@ -66,11 +78,11 @@ def labelled_tokens(text: str) -> tuple[list[str], list[str]]:
 def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> np.ndarray:
     """Log-likelihood ratio, secret against identifier, for each pair of ASCII characters.
 
-    Trained on the labelled tokens of about max_docs documents, chosen by a hash of their text.
+    Trained on the labelled tokens of about max_docs documents, chosen by hash.
     Counts are summed by Spark; only 2 x 128 x 128 numbers come back.
     """
     share = min(1.0, max_docs / max(1, docs.count()))
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = docs.where(chosen(share, "doc_id", "text")).select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 128 * 128), np.int64)
@@ -113,9 +125,13 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray, min_ratio: float = MIN_RATI
     def spans(text: str) -> list[dict]:
         found = known_secrets(text)
         out = [(s, order[kind], e, kind, None) for kind, s, e, _ in found]
+        taken, at = _merged(found), 0
         for m in _TOKEN.finditer(text):
             s, e = m.span()
-            if all(e <= a or b <= s for _, a, b, _ in found) and (r := token_ratio(ratio, m[0])) >= min_ratio:
+            while at < len(taken) and taken[at][1] <= s:
+                at += 1
+            free = at == len(taken) or e <= taken[at][0]
+            if free and (r := token_ratio(ratio, m[0])) >= min_ratio:
                 out.append((s, order["random"], e, "random", r))
         return [{"kind": kind, "start": s, "end": e, "ratio": r} for s, _, e, kind, r in sorted(out, key=lambda x: x[:3])]
 

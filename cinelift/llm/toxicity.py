@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelift.llm.decontamination import words
+from cinelift.llm.sampling import chosen
 from cinelift.sources.tables import read_table
 
-#: Labelled documents used at most, and words whose weights are kept at most (the most frequent).
+#: Labelled documents used at most. They bound the words that have a weight of their own.
 MAX_LABELLED = 20_000
-MAX_WORDS = 200_000
 #: Lengths of word beginnings, from general to special, and the documents that a prior counts for.
 STEMS = (4, 6)
 PRIOR = 8.0
@@ -134,8 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     and the cut. Without labels of both kinds every text scores 0.
     """
     share = min(1.0, max_labelled / max(1, labels.count()))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    picked = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").where(place < int(share * (1 << 20)))
+    picked = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").where(chosen(share, "doc_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # about max_labelled rows
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4)) > 0
 
@@ -150,14 +149,14 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
             [pa.array([w.decode() for _, w in keys], pa.string()), pa.array([k for k, _ in keys], pa.int64()),
              pa.array(list(count.values()), pa.int64())], ["word", "toxic", "n"])
 
-    sums = (
+    sums = list(zip(*(
         texts.where(part).mapInArrow(tokens, "word string, toxic bigint, n bigint")
         .groupBy("word").agg(F.sum(F.expr("n * (1 - toxic)")).alias("clean"), F.sum(F.expr("n * toxic")).alias("toxic"))
-        .orderBy((F.col("clean") + F.col("toxic")).desc(), "word").limit(MAX_WORDS).collect()
-    )
+        .orderBy(F.col("word") != "", "word").toArrow().to_pydict().values()
+    )))
     if not sums or not min(sums[0][1:]):
         return Model({}, 1.0, 1.0, 1.0)
-    weights = _weights([tuple(r) for r in sums[1:]], *sums[0][1:])
+    weights = _weights(sums[1:], *sums[0][1:])
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def heaviest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
