@@ -37,6 +37,7 @@ from cinelift.plans import mood as M
 from cinelift.plans import recommend as R
 from cinelift.plans.search import answer_searches, gate_queries
 from cinelift.plans.validation import split_ratings
+from cinelift.session import cut_lineage
 from cinelift.sources.requests import parse_chat_requests, parse_mood_requests
 from cinelift.sources.store import read_or_empty
 
@@ -316,12 +317,13 @@ def ratings_stream_ingest(
 
 COUNTS_SCHEMA = "movie_id long, like_rows long, likers long"
 PAIRS_SCHEMA = "user_id long, movie_id long"
+#: The tables of like_counts_stream lie in as many parts by movie; a batch touches those of its movies.
+BUCKETS = 32
 
 
-def _newest_counts(counts: DataFrame) -> DataFrame:
-    """Each movie's counts from the last batch that changed them."""
-    last = F.max(F.struct("batch_id", "like_rows", "likers")).alias("last")
-    return counts.groupBy("movie_id").agg(last).select("movie_id", "last.like_rows", "last.likers")
+def _replace_parts(df: DataFrame, folder: str, *parts: str) -> None:
+    """Write df over the parts of folder that it has rows for; other parts stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folder)
 
 
 def like_counts_stream(
@@ -330,36 +332,36 @@ def like_counts_stream(
 ) -> StreamingQuery:
     """Keep per-movie like rows and distinct likers current as ratings stream in.
 
-    Kept as tables under `state`: the (user, movie) pairs seen so far and the counts, both
-    appended per batch. A batch writes the new counts of its own movies only; a movie's newest
-    row holds. Batch n reads only pairs and counts of earlier batches, so replaying it after a
-    stop writes the same rows again and counts nothing twice.
+    Kept as tables under `state`: the (user, movie) pairs seen so far, and the counts with one row a
+    movie. A batch reads and replaces only the parts of its own movies. Each count notes the batch
+    that changed it last, so a batch replayed after a stop leaves what it had already counted.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        likes = lift.movie_likes(batch, min_rating)
-        seen = read_or_empty(spark, f"{state}/pairs", PAIRS_SCHEMA + ", batch_id long").where(
-            F.col("batch_id") < batch_id
+        bucket = F.pmod(F.xxhash64("movie_id"), F.lit(BUCKETS)).cast("int")
+        likes = cut_lineage(lift.movie_likes(batch, min_rating).withColumn("bucket", bucket))
+        touched = F.col("bucket").isin([r.bucket for r in likes.select("bucket").distinct().collect()])
+        seen = read_or_empty(spark, f"{state}/pairs", PAIRS_SCHEMA + ", bucket int, batch_id long").where(
+            touched & (F.col("batch_id") < batch_id)
         )
-        new_pairs = likes.select("user_id", "movie_id").join(
-            seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"
+        new_pairs = cut_lineage(likes.join(seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
+        slices = F.pmod(F.xxhash64("user_id"), F.lit(4))  # a popular movie's pairs are written by several tasks
+        _replace_parts(
+            new_pairs.select("user_id", "movie_id", "bucket", F.lit(batch_id).alias("batch_id")).repartition("bucket", slices),
+            f"{state}/pairs", "bucket", "batch_id",
         )
-        new_pairs.write.mode("overwrite").parquet(f"{state}/pairs/batch_id={batch_id}")
-        added = (
-            likes.groupBy("movie_id").agg(F.sum("like_rows").alias("d_rows"))
-            .join(spark.read.parquet(f"{state}/pairs/batch_id={batch_id}")
-                  .groupBy("movie_id").agg(F.count(F.lit(1)).alias("d_likers")),
-                  "movie_id", "left")
+        added = likes.groupBy("movie_id", "bucket").agg(F.sum("like_rows").alias("d_rows")).join(
+            new_pairs.groupBy("movie_id").agg(F.count("*").alias("d_likers")), "movie_id", "left"
         )
-        before = read_or_empty(spark, f"{state}/counts", COUNTS_SCHEMA + ", batch_id long")
-        previous = _newest_counts(before.where(F.col("batch_id") < batch_id))
-        merged = added.join(previous, "movie_id", "left").select(
-            "movie_id",
-            (F.coalesce("like_rows", F.lit(0)) + F.col("d_rows")).alias("like_rows"),
-            (F.coalesce("likers", F.lit(0)) + F.coalesce("d_likers", F.lit(0))).alias("likers"),
+        counts = read_or_empty(spark, f"{state}/counts", COUNTS_SCHEMA + ", batch_id long, bucket int").where(touched)
+        fresh = F.col("d_rows").isNotNull() & (F.coalesce("batch_id", F.lit(-1)) < batch_id)
+        plus = lambda c, d: (F.coalesce(c, F.lit(0)) + F.when(fresh, F.coalesce(d, F.lit(0))).otherwise(0)).alias(c)
+        merged = counts.join(added, ["movie_id", "bucket"], "full").select(
+            "movie_id", plus("like_rows", "d_rows"), plus("likers", "d_likers"),
+            F.when(fresh, F.lit(batch_id)).otherwise(F.col("batch_id")).alias("batch_id"), "bucket",
         )
-        merged.write.mode("overwrite").parquet(f"{state}/counts/batch_id={batch_id}")
+        _replace_parts(cut_lineage(merged).repartition("bucket"), f"{state}/counts", "bucket")
 
     return (
         ratings.writeStream.foreachBatch(run)
@@ -370,5 +372,5 @@ def like_counts_stream(
 
 
 def read_like_counts(spark: SparkSession, state: str) -> DataFrame:
-    """The maintained counts as of the last batch."""
-    return _newest_counts(read_or_empty(spark, f"{state}/counts", COUNTS_SCHEMA + ", batch_id long"))
+    """The maintained counts as of the last batch, one row a movie."""
+    return read_or_empty(spark, f"{state}/counts", COUNTS_SCHEMA).select("movie_id", "like_rows", "likers")
