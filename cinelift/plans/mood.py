@@ -63,10 +63,10 @@ def candidates_for(parsed_ok: DataFrame, index: S.TitleIndex, movies: DataFrame)
         F.when(named, F.lit(NAMED_K)).otherwise(F.lit(DEFAULT_K)).alias("k"),
     )
     found = S.search(asks.select("text"), index, movies, DEFAULT_K, pad=True)
+    titled = found.join(movies.select("movie_id", "title", "genres"), "movie_id")
     return (
-        lookup(asks, found, "text", by="request_id")
+        lookup(asks, titled, "text", by="request_id")
         .where(F.col("rank") <= F.col("k"))
-        .join(movies.select("movie_id", "title", "genres"), "movie_id")
         .select("request_id", "rank", "movie_id", "title", "genres")
     )
 

@@ -46,9 +46,10 @@ def answer_searches(
     status = F.when(
         (F.col("status") == "ok") & F.col("rank").isNull(), F.lit("not_found")
     ).otherwise(F.col("status"))
+    # Titles are attached while each text has its answers once; popular texts share a few movies.
+    titled = found.join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
     return (
-        lookup(asked, found, "text", by="query_id")
-        .join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
+        lookup(asked, titled, "text", by="query_id")
         .select("query_id", status.alias("status"), "rank", "movie_id", "title", "genres",
                 "similarity")
     )
