@@ -1,20 +1,24 @@
 """Model jobs: predict held-out ratings, and infer moods from typed text.
 
-Both hold out a deterministic slice of the data (by id), fit on the rest, store the fitted
-model under the shared folder, and return one prediction per held-out row.
+The first two hold out a deterministic slice of the data (by id), fit on the rest, store the fitted
+model under the shared folder, and return one prediction per held-out row. The last applies the mood
+model to chats.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelift.functions.text import strip_ws
 from cinelift.operators import models as MD
+from cinelift.operators.skew import lookup
 from cinelift.plans.mood import mood_request_parse
 from cinelift.plans.validation import rating_problem
-from cinelift.session import new_output_dir
+from cinelift.session import cut_lineage, new_output_dir
 from cinelift.sources import tables
+from cinelift.sources.store import write_table
 
 RATING_HOLDOUT_MOD = 10
 MOOD_HOLDOUT_MOD = 5
@@ -59,3 +63,29 @@ def mood_text_classifier(spark: SparkSession, root: str) -> DataFrame:
     model: PipelineModel = MD.mood_classifier().fit(rows.where(~holdout))
     model.write().overwrite().save(new_output_dir(spark, "mood_classifier"))
     return MD.predict_moods(model, rows.where(holdout)).select("request_id", "label", "predicted")
+
+
+def moods_of_messages(turns: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(conv_id, turn, mood, previous) for every user message of turns.
+
+    Texts are compared without case and outer white space, and each distinct one is judged once.
+    Null and blank messages have no mood; previous skips them. Rows equal in conv_id and turn count
+    once. labelled: feature (typed text) and label (its mood).
+    """
+    typed = turns.where("role = 'user'").dropDuplicates(["conv_id", "turn"]).select(
+        "conv_id", "turn", F.nullif(F.lower(strip_ws("text")), F.lit("")).alias("feature")
+    )
+    model = MD.mood_classifier().fit(labelled)
+    texts = typed.select("feature").where("feature IS NOT NULL").distinct()
+    judged = cut_lineage(MD.predict_moods(model, texts).select("feature", F.col("predicted").alias("mood")))
+    earlier = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    return lookup(typed, judged, "feature", by="conv_id", answers_per_key=1).select(
+        "conv_id", "turn", "mood", F.last("mood", ignorenulls=True).over(earlier).alias("previous")
+    )
+
+
+def mood_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """The mood of every chat message and of the one before it in its conversation, by a model learned
+    from all mood requests that name a mood; written as a table and returned as written."""
+    journeys = moods_of_messages(tables.chat_turns(spark, root), labelled_moods(spark, root))
+    return write_table(journeys, new_output_dir(spark, "mood_journeys"))
