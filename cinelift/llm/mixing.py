@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelift.llm.groups import with_group_value
 from cinelift.session import cut_lineage
 from cinelift.sources.tables import read_table
 
@@ -70,8 +71,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, flatten: float = FLAT
     steps = poisson_steps(repetition_rates(docs, weights, flatten)).select("source", "steps")
     # 52 bits of the hash as a number from 0 to 1, both excluded.
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("own"), draw.alias("draw"))
-    copies = rows.join(steps, F.col("own").eqNullSafe(F.col("source"))).select(
+    rows = docs.select(F.struct("*").alias("row"), "source", draw.alias("draw"))
+    copies = with_group_value(rows, steps, ["source"], "steps", F.size("steps"), by="draw").select(
         "row", "draw", F.size(F.filter("steps", lambda p: p <= F.col("draw"))).alias("times")
     )
     each = copies.where("times > 0").select("row", "draw", F.expr("explode(sequence(0, times - 1))").alias("copy"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelift.llm.groups import with_group_value
 from cinelift.session import cut_lineage
 from cinelift.sources.tables import read_table
 
@@ -104,14 +105,13 @@ def judge(docs: DataFrame, carry: Column, min_group: int = MIN_GROUP, reach: flo
     are judged alike, an empty table gives an empty result, other columns are ignored.
     """
     measured = cut_lineage(measure(docs.select(carry.alias("row"), "text", "lang", "source")).drop("text"))
-    bounds = limits(measured, min_group, reach).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    bounds = limits(measured, min_group, reach)
     within = F.lit(True)
     for name, *_ in MEASURES:
         within &= F.coalesce(F.col(name).between(F.col(f"limits.low_{name}"), F.col(f"limits.high_{name}")), F.lit(True))
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED} * n_words")
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    judged = measured.join(bounds, same, "left").withColumns({"base_failed": failed, "kept": ~failed & within})
-    return judged.drop("_lang", "_source", "limits")
+    own = with_group_value(measured, bounds, ["lang", "source"], "limits", F.lit(2 * len(MEASURES)), by="word_chars")
+    return own.withColumns({"base_failed": failed, "kept": ~failed & within}).drop("limits")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
