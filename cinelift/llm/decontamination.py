@@ -33,6 +33,8 @@ MIN_OVERLAP = 0.8
 GRAM = 3
 #: Words scored at a time.
 CHUNK_WORDS = 50_000
+#: Index rows, one per word and block, that are read at a time.
+PART_ROWS = 1_000_000
 K1, B = 1.2, 0.75
 FOUND = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 
@@ -172,17 +174,45 @@ class ItemIndex:
         reach = passages(np.bincount(stride, self.term_max[term], len(stride_text))) >= limit
         used = reach | np.r_[False, reach[:-1] & follows[:-1]]
         term, stride = term[used[stride]], stride[used[stride]]
+        # Common words are in most blocks, so passages are taken in parts of bounded work. A part reads
+        # the stride after its last passage as well.
+        work = np.cumsum(np.bincount(stride, self.term_rows[term], len(stride_text)) + self.blocks)
+        first = 0
+        while first < len(stride_text):
+            done = work[first - 1] if first else 0
+            end = max(first + 1, int(np.searchsorted(work, done + PART_ROWS, "right")))
+            last = min(end + 1, len(stride_text))
+            lo, hi = np.searchsorted(stride, [first, last])
+            for passage, item, score in self._score(
+                term[lo:hi], stride[lo:hi] - first, follows[first:last], end - first, limit
+            ):
+                text, own = stride_text[first + passage]
+                yield text, own, item, score
+            first = end
+
+    def _score(
+        self, term: np.ndarray, stride: np.ndarray, follows: np.ndarray, wanted: int, limit: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """(passage, item, score) of the first `wanted` passages of consecutive strides, from limit on.
+        term, stride: the words of each stride; follows: whether the next stride is in the same text."""
+        n = len(follows)
         pair, row = _ranges(self.term_first[term], self.term_rows[term])
-        bound = np.bincount(stride[pair] * self.blocks + self.row_block[row], self.row_max[row], len(stride_text) * self.blocks)
-        open_ = passages(bound.reshape(-1, self.blocks)) >= limit
+        bound = np.bincount(stride[pair] * self.blocks + self.row_block[row], self.row_max[row], n * self.blocks)
+        bound = bound.reshape(n, self.blocks)
+        open_ = bound.copy()
+        also = np.flatnonzero(follows[:-1])
+        open_[also] += bound[also + 1]
+        open_ = open_ >= limit
+        open_[wanted:] = False
         # The words of passages with an open block, once per passage.
         live = open_.any(axis=1)
         second = np.r_[False, (live & follows)[:-1]]
-        key = np.r_[stride[live[stride]] * len(terms) + term[live[stride]],
-                    (stride[second[stride]] - 1) * len(terms) + term[second[stride]]]
+        terms = len(self.terms)
+        key = np.r_[stride[live[stride]] * terms + term[live[stride]],
+                    (stride[second[stride]] - 1) * terms + term[second[stride]]]
         if not len(key):
             return
-        passage, term = np.divmod(np.unique(key), len(terms))
+        passage, term = np.divmod(np.unique(key), terms)
         pair, row = _ranges(self.term_first[term], self.term_rows[term])
         cell = passage[pair] * self.blocks + self.row_block[row]
         row, cell = row[open_.ravel()[cell]], cell[open_.ravel()[cell]]
@@ -190,9 +220,8 @@ class ItemIndex:
         target = (cell[origin] // self.blocks) * len(self.item_of) + self.entry[posting]
         hit, where = np.unique(target, return_inverse=True)
         score = np.bincount(where, self.weight[posting])
-        for k in np.flatnonzero(score >= min_score - 1e-9):
-            text, own = stride_text[hit[k] // len(self.item_of)]
-            yield text, own, int(self.item_of[hit[k] % len(self.item_of)]), float(score[k])
+        for k in np.flatnonzero(score >= limit):
+            yield int(hit[k] // len(self.item_of)), int(self.item_of[hit[k] % len(self.item_of)]), float(score[k])
 
     def leaks(
         self, texts: list[str | None], min_score: float, min_overlap: float

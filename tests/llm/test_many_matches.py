@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from cinelift.llm import licenses, pii, secrets
+from cinelift.llm import decontamination, licenses, pii, secrets
 from cinelift.llm.sampling import chosen
 from tests.llm.rows import documents, prose
 
@@ -43,3 +43,12 @@ def test_covered_text_is_left_out_of_the_identifiers():
     words, known = secrets.labelled_tokens(text)
     assert {"alpha", "beta"} <= set(words) and "hunter22" in known
     assert not {"hunter22", "topsecret9", "password"} & set(words)
+
+
+def test_items_are_found_across_the_parts_of_a_long_text(monkeypatch):
+    item = " ".join(f"q{i}" for i in range(50)) + ". The answer is forty two."
+    index = decontamination.ItemIndex([(1, item), (2, "Something else entirely. Not here.")])
+    texts = [" ".join(["filler"] * before) + " " + item + " filler" * 500 for before in range(0, 200, 7)]
+    monkeypatch.setattr(decontamination, "PART_ROWS", 1)
+    found = list(index.leaks(texts, 0.6, 0.8))
+    assert [(t, i) for t, i, *_ in found] == [(t, 1) for t in range(len(texts))]
