@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelift.operators.audience import ROWS_PER_BLOCK, users_outside_mask
 from cinelift.operators.skew import PAIRS_PER_CELL, balanced_join
 from cinelift.session import cut_lineage
 
@@ -64,10 +65,11 @@ def item_like_counts(likes: DataFrame) -> DataFrame:
     )
 
 
-def seed_fans(seeds: DataFrame, likes: DataFrame) -> DataFrame:
-    """(seed_id, user_id): the distinct users who like each seed."""
+def seed_fans(seeds: DataFrame, likes: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
+    """(seed_id, user_id): the distinct users who like each seed. Fans of a dominant movie are split."""
     s = seeds.select(F.col("seed_id").alias("movie_id")).distinct()
-    return likes.join(s, "movie_id").select(F.col("movie_id").alias("seed_id"), "user_id")
+    marked = balanced_join(likes, s, "movie_id", "user_id", "movie_id", pairs_per_cell)
+    return marked.select(F.col("movie_id").alias("seed_id"), "user_id")
 
 
 def co_like_support(
@@ -99,6 +101,7 @@ def candidate_audience(
     counts: DataFrame,
     common_movies: int = 12,
     pairs_per_cell: int = PAIRS_PER_CELL,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """(seed_id, n_candidates, audience): U, the distinct users liking any candidate. Exact.
 
@@ -107,7 +110,8 @@ def candidate_audience(
     masks at most, so comparing them costs the same however many users and seeds there are.
     U then has two parts: users whose mask shares a bit with the seed's, counted once per distinct
     mask of seeds from the number of users per mask; and users who like one of the seed's other
-    candidates but whose mask shares no bit.
+    candidates but whose mask shares no bit. The latter are counted in blocks (see ``audience``), so
+    no row is written for a seed and a user.
     """
     popular = counts.orderBy(F.col("likers").desc(), "movie_id").limit(common_movies)
     ids = popular.agg(F.collect_list("movie_id")).scalar()
@@ -137,13 +141,8 @@ def candidate_audience(
         "user_id", "movie_id", F.coalesce("user_mask", F.lit(0)).alias("user_mask")
     )
     others = cand.where(F.col("bit").isNull()).join(seeds, "seed_id").select("seed_id", "movie_id", "mask")
-    further = (
-        balanced_join(cut_lineage(fans), others, "movie_id", "user_id", "seed_id", pairs_per_cell)
-        .where(F.col("mask").bitwiseAND(F.col("user_mask")) == 0)
-        .groupBy("seed_id")
-        .agg(F.count_distinct("user_id").alias("further"))
-    )
-    total = F.coalesce("crowd", F.lit(0)) + F.coalesce("further", F.lit(0))
+    further = users_outside_mask(cut_lineage(others), cut_lineage(fans), rows_per_block, pairs_per_cell)
+    total = F.coalesce("crowd", F.lit(0)) + F.coalesce("users", F.lit(0))
     return (
         seeds.join(crowds, "mask", "left")
         .join(further, "seed_id", "left")
@@ -213,7 +212,8 @@ def lift_scores(
     With estimate_audience, U comes from merged sketches: every score of a seed shares the
     same relative error, so the order within a seed is still exact.
     """
-    fans = seed_fans(seeds, likes)
+    # The join below reads the fans twice, for the sizes of its keys and for the pairs.
+    fans = cut_lineage(seed_fans(seeds, likes, params.pairs_per_cell))
     # The candidates feed both the scores and the audience; storing them once keeps the
     # quadratic fans-to-likes join from running twice.
     counts = cut_lineage(item_like_counts(likes))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cinelift.operators import lift, skew
+from cinelift.operators import audience, lift, skew
 from cinelift.operators.lift import LiftParams
 from cinelift.plans import recommend as R
 from cinelift.session import cut_lineage
@@ -128,6 +128,38 @@ def test_audience_is_exact_whatever_counts_as_common(spark, skewed, common):
     assert {r.seed_id: (r.n_candidates, r.audience) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("rows_per_block", [100, 1 << 17])
+def test_audience_counts_each_user_once_whatever_the_blocks(spark, skewed, rows_per_block, monkeypatch):
+    monkeypatch.setattr(audience, "PAIRS_AT_ONCE", 50)
+    likes = [(r.user_id, r.movie_id) for r in skewed.collect()]
+    ids = sorted({m for _, m in likes})
+    masks = {u: u // 10**12 % 4 for u, _ in likes}
+    sets = {s: (i % 3, {ids[0], s, ids[i // 2]}) for i, s in enumerate(ids)}
+    want = {
+        s: len({u for u, m in likes if m in ms and not masks[u] & mask}) for s, (mask, ms) in sets.items()
+    }
+    wanted = spark.createDataFrame([(s, m, k) for s, (k, ms) in sets.items() for m in ms], "seed_id long, movie_id long, mask long")
+    fans = spark.createDataFrame([(u, m, masks[u]) for u, m in likes], "user_id long, movie_id long, user_mask long")
+    got = audience.users_outside_mask(wanted, fans, rows_per_block, 300)
+    assert {r.seed_id: r.users for r in got.collect() if r.users} == {s: n for s, n in want.items() if n}
+
+
+def test_audience_sends_users_per_block_not_per_seed(spark):
+    # 300 users like movie 0, which 200 seeds want: 60,000 pairs of seed and user.
+    fans = spark.range(300).selectExpr("id AS user_id", "0L AS movie_id", "0L AS user_mask")
+    wanted = spark.range(200).selectExpr("id AS seed_id", "0L AS movie_id", "0L AS mask")
+    a, b = audience.in_blocks(wanted, fans, rows_per_block=100)
+    assert (a.count(), b.count()) == (200 * 4, 300 * 3)
+    got = audience.users_outside_mask(wanted, fans, rows_per_block=100).collect()
+    assert {r.seed_id: r.users for r in got} == dict.fromkeys(range(200), 300)
+
+
+def test_audience_without_rows(spark):
+    fans = spark.range(0).selectExpr("id AS user_id", "0L AS movie_id", "0L AS user_mask")
+    wanted = spark.range(5).selectExpr("id AS seed_id", "0L AS movie_id", "0L AS mask")
+    assert audience.users_outside_mask(wanted, fans).count() == 0
+
+
 def test_lookup_keeps_every_request_once(spark):
     asked = [(i, None if i % 3 == 0 else i % 3) for i in range(300)]
     requests = spark.createDataFrame(asked, "request_id long, seed_id long")
