@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +31,14 @@ from cinelift.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _AS_CHARACTER = {b: 0x100 + b for b in range(256)}
 _AS_BYTE = {c: b for b, c in _AS_CHARACTER.items()}
+#: White space as PATTERN means it; the faster module `re` counts four control characters as well.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that no match of the pattern crosses: words with a space before them, and white space.
-WORDS = r" ?\S+|\s+(?!\S)|\s+"
-#: Different words whose ids a task remembers before it starts anew.
+WORDS = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+#: Different words whose ids a Python worker remembers before it starts anew.
 REMEMBERED = 500_000
+#: Stands between matches that are encoded in one go. Texts hold no lone surrogates, and its byte no UTF-8.
+_BETWEEN = "\udcff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -80,15 +86,22 @@ class Encoder:
 
     def __init__(self, model: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=model)
-        self._words = regex.compile(WORDS).findall
+        self._words = re.compile(WORDS).findall
         self._matches = regex.compile(PATTERN).findall
         self._known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         split = [self._matches(w) for w in words]
-        ids = iter(self._model.encode([_mapped(m.encode()) for matches in split for m in matches], num_threads=1))
-        for word, matches in zip(words, split):
-            self._known[word] = array("i", [i for _ in matches for i in next(ids)]).tobytes()
+        data = _BETWEEN.join([m for matches in split for m in matches]).encode("utf-8", "surrogateescape")
+        characters = np.frombuffer(data, np.uint8).astype("<u2") + 0x100
+        characters[characters == 0x1FF] = ord("\n")  # no token has it, so nothing merges across it
+        ids = np.array(self._model.encode(characters.tobytes().decode("utf-16-le")), np.int32)
+        between = ids == self._model.unk_id()
+        ends = np.r_[np.flatnonzero(between), len(ids)] - np.arange(np.count_nonzero(between) + 1)  # of matches
+        joined, start = ids[~between].tobytes(), 0
+        for word, end in zip(words, (4 * ends[np.cumsum([*map(len, split)]) - 1]).tolist()):
+            self._known[word] = joined[start:end]
+            start = end
 
     def encode(self, text: str) -> bytes:
         """The ids of text as 32-bit integers."""
@@ -100,6 +113,12 @@ class Encoder:
         return b"".join(map(self._known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Encoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return Encoder(model)
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, ids) for each row of docs, ids an array<int>.
 
@@ -108,7 +127,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = _encoder(model)
         for block in blocks(batches, 1):
             found = [encoder.encode(t or "") for t in block.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, found)]) // 4
@@ -128,10 +147,15 @@ def decode(tokens: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = SentencePieceProcessor(model_proto=model)
-        table = [pieces.id_to_piece(i).translate(_AS_BYTE).encode("latin-1") for i in range(len(pieces) - 1)]
+        table = pa.array([pieces.id_to_piece(i).translate(_AS_BYTE).encode("latin-1") for i in range(len(pieces) - 1)], pa.binary())
         for block in blocks(batches, 1):
-            data = pa.array([b"".join(map(table.__getitem__, ids or ())) for ids in block.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*block.columns, data], ["doc_id", "ids", "bytes"])
+            ids = block.column(1)
+            _, starts, data = table.take(ids.flatten()).buffers()
+            # The bytes of a row's tokens lie side by side: its value runs from its first token to the next row's.
+            rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+            starts = np.frombuffer(starts, np.int32)[rows] if rows[-1] else np.zeros(len(rows), np.int32)
+            text = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts), data or pa.py_buffer(b"")])
+            yield pa.RecordBatch.from_arrays([*block.columns, text], ["doc_id", "ids", "bytes"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, bytes binary")
 

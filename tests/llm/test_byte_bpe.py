@@ -55,6 +55,19 @@ def test_forgetting_words_changes_nothing(ranks, monkeypatch):
     assert [encoder.encode(t) for t in texts()[:300]] == want
 
 
+def test_rows_without_ids_decode_to_nothing_between_others(spark, ranks):
+    rows = [(1, None), (2, [ranks[b"a"], ranks[b"b"]]), (3, []), (4, [ranks[b"c"]]), (5, None)]
+    tokens = spark.createDataFrame(rows, "doc_id bigint, ids array<int>").coalesce(1)
+    got = byte_bpe.decode(tokens, byte_bpe.serialised_model(ranks)).collect()
+    assert {r.doc_id: bytes(r.bytes) for r in got} == {1: b"", 2: b"ab", 3: b"", 4: b"c", 5: b""}
+
+
+def test_words_of_earlier_tasks_are_known(ranks):
+    """A Python worker that runs several tasks splits and encodes a word once."""
+    model = byte_bpe.serialised_model(ranks)
+    assert byte_bpe._encoder(model) is byte_bpe._encoder(bytes(bytearray(model)))
+
+
 def test_incomplete_vocabularies_are_refused(ranks):
     with pytest.raises(ValueError, match="gaps"):
         byte_bpe.serialised_model({b"a": 0, b"b": 2})
