@@ -6,67 +6,84 @@ tables are cut into blocks, seeds on one side and users on the other, and each p
 one task's work:
 
     a like goes to the blocks of seeds that hold its movie,
-    a seed's movie goes to the blocks of users that like it.
+    a seed goes to every block of users, with its movies in one array.
 
 So a user is sent once per block of seeds at most, not once per seed. A user lies in one block
-only, hence the counts of a seed's tasks add up to its distinct users. Seeds and users that meet
-are pairs of numbers in arrays of a fixed size, which are gone once they are counted.
+only, hence the counts of a seed's tasks add up to its distinct users. Blocks are as large as a task
+can hold, since what is sent grows with their number. A task ticks off the users of one seed at a
+time, so no pair of seed and user is ever written or sorted.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelift.operators.skew import PAIRS_PER_CELL, balanced_join
+from cinelift.session import cut_lineage
 
-ROWS_PER_BLOCK = 1 << 17
-#: Pairs of seed and user compared at a time.
+#: Likes, or movies of seeds, in a block: about 200 MB in a task.
+ROWS_PER_BLOCK = 1 << 22
+#: Likes ticked off at a time.
 PAIRS_AT_ONCE = 1 << 22
 COUNTED = pa.schema([("seed_id", pa.int64()), ("users", pa.int64())])
 
 
-def _count_users(fans: pa.Table, wanted: pa.Table) -> pa.Table:
+def _count_users(fans: pa.Table, sets: pa.Table) -> pa.Table:
     """Distinct users of each seed within one pair of blocks."""
-    if not fans.num_rows or not wanted.num_rows:
+    if not fans.num_rows or not sets.num_rows:
         return COUNTED.empty_table()
-    fans, wanted = fans.sort_by("movie_id"), wanted.sort_by("seed_id")
-    liked, user_mask = fans["movie_id"].to_numpy(), fans["user_mask"].to_numpy()
     users, user = np.unique(fans["user_id"].to_numpy(), return_inverse=True)
-    movie, mask = wanted["movie_id"].to_numpy(), wanted["mask"].to_numpy()
-    seeds, begin, seed = np.unique(wanted["seed_id"].to_numpy(), return_index=True, return_inverse=True)
-
-    first = np.searchsorted(liked, movie, "left")
-    likers = np.searchsorted(liked, movie, "right") - first
-    part = np.cumsum(np.add.reduceat(likers, begin)) // PAIRS_AT_ONCE  # of each seed
-    edges = np.r_[begin[np.flatnonzero(np.r_[True, part[1:] != part[:-1]])], len(movie)]
-    total = np.zeros(len(seeds), np.int64)
+    user_mask = np.zeros(len(users), np.int64)
+    user_mask[user] = fans["user_mask"].to_numpy()
+    by_movie = np.argsort(fans["movie_id"].to_numpy(), kind="stable")
+    likers = user[by_movie].astype(np.int32)
+    movies, first = np.unique(fans["movie_id"].to_numpy()[by_movie], return_index=True)
+    del fans, user, by_movie
+
+    sets = sets.sort_by("mask")
+    wanted = pc.list_flatten(sets["movies"]).to_numpy()
+    seed = np.repeat(np.arange(sets.num_rows), pc.list_value_length(sets["movies"]).to_numpy())
+    place = np.minimum(np.searchsorted(movies, wanted), len(movies) - 1)
+    liked = movies[place] == wanted
+    seed, place = seed[liked], place[liked]
+    start, end = first[place], np.r_[first[1:], len(likers)][place]
+    part = np.cumsum(end - start) // PAIRS_AT_ONCE
+    edges = np.r_[0, np.flatnonzero((np.diff(seed) > 0) | (np.diff(part) > 0)) + 1, len(seed)] if len(seed) else []
+
+    total = np.zeros(sets.num_rows, np.int64)
+    masks = sets["mask"].to_numpy()
+    seen, allowed, mask = np.zeros(len(users), bool), None, None
     for lo, hi in zip(edges, edges[1:]):
-        n = likers[lo:hi]
-        row = np.repeat(np.arange(lo, hi), n)
-        like = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        new = mask[row] & user_mask[like] == 0
-        pairs = np.unique(seed[row[new]] * len(users) + user[like[new]])
-        total += np.bincount(pairs // len(users), minlength=len(seeds))
-    return pa.table([seeds, total], schema=COUNTED)
+        one = seed[lo]
+        seen[np.concatenate([likers[a:b] for a, b in zip(start[lo:hi].tolist(), end[lo:hi].tolist())])] = True
+        if hi == len(seed) or seed[hi] != one:
+            if masks[one] != mask:
+                mask = masks[one]
+                allowed = user_mask & mask == 0
+            total[one] = np.count_nonzero(seen & allowed)
+            seen[:] = False
+    return pa.table([sets["seed_id"], total], schema=COUNTED)
 
 
 def in_blocks(
     wanted: DataFrame, fans: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, pairs_per_cell: int = PAIRS_PER_CELL
 ) -> tuple[DataFrame, DataFrame]:
-    """Both tables with the columns seed_block and user_block, one row per block they are needed in."""
+    """Seeds with their movies, and fans, one row per pair of seed_block and user_block they are needed in."""
 
-    def cut(df: DataFrame, by: str, block: str) -> DataFrame:
-        n = df.count() // rows_per_block + 1
-        return df.withColumn(block, F.pmod(F.xxhash64(F.lit(block), by), F.lit(n)))
+    def cut(df: DataFrame, rows: int, by: str, block: str) -> DataFrame:
+        return df.withColumn(block, F.pmod(F.xxhash64(F.lit(block), by), F.lit(rows // rows_per_block + 1)))
 
-    wanted, fans = cut(wanted, "seed_id", "seed_block"), cut(fans, "user_id", "user_block")
-    seed_blocks = wanted.select("movie_id", "seed_block").distinct()
-    user_blocks = fans.select("movie_id", "user_block").distinct()
+    sets = cut_lineage(wanted.groupBy("seed_id").agg(F.bit_or("mask").alias("mask"), F.collect_list("movie_id").alias("movies")))
+    movies, likes = sets.agg(F.coalesce(F.sum(F.size("movies")), F.lit(0))).first()[0], fans.count()
+    sets, fans = cut(sets, movies, "seed_id", "seed_block"), cut(fans, likes, "user_id", "user_block")
+    seed_blocks = sets.select(F.explode("movies").alias("movie_id"), "seed_block").distinct()
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(likes // rows_per_block).cast("bigint"))
     return (
-        balanced_join(wanted, user_blocks, "movie_id", "seed_id", "user_block", pairs_per_cell),
+        sets.withColumn("user_block", F.explode(every)),
         balanced_join(fans, seed_blocks, "movie_id", "user_id", "seed_block", pairs_per_cell),
     )
 
@@ -76,17 +93,17 @@ def users_outside_mask(
 ) -> DataFrame:
     """(seed_id, users): distinct users who like one of the seed's movies and share no bit with its mask.
 
-    wanted: (seed_id, movie_id, mask); fans: (user_id, movie_id, user_mask), each pair once. Both
-    are read several times, so they should be stored tables. Seeds without such users may be
-    missing. A task holds two blocks; of a user with very many likes it gets only those on movies
-    that its seeds want.
+    wanted: (seed_id, movie_id, mask), where the masks of a seed's rows add up and a null movie only
+    brings its mask; fans: (user_id, movie_id, user_mask), each pair once. The latter are read
+    several times, so they should be a stored table. Seeds without such users may be missing. A task
+    holds two blocks; of a user with very many likes it gets only those on movies that its seeds want.
     """
     blocks = ["seed_block", "user_block"]
     # Both tables may come from one; renaming tells their columns apart.
-    wanted, fans = (df.toDF(*df.columns) for df in in_blocks(wanted, fans, rows_per_block, pairs_per_cell))
+    sets, fans = (df.toDF(*df.columns) for df in in_blocks(wanted, fans, rows_per_block, pairs_per_cell))
     return (
         fans.groupBy(blocks)
-        .cogroup(wanted.groupBy(blocks))
+        .cogroup(sets.groupBy(blocks))
         .applyInArrow(_count_users, "seed_id bigint, users bigint")
         .groupBy("seed_id")
         .agg(F.sum("users").alias("users"))

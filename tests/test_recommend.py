@@ -154,6 +154,16 @@ def test_audience_sends_users_per_block_not_per_seed(spark):
     assert {r.seed_id: r.users for r in got} == dict.fromkeys(range(200), 300)
 
 
+def test_audience_sends_a_seed_once_per_block_of_users(spark):
+    # 20 seeds want the same 50 movies; each of 300 users likes one of them.
+    fans = spark.range(300).selectExpr("id AS user_id", "id % 50 AS movie_id", "0L AS user_mask")
+    wanted = spark.range(1000).selectExpr("id % 20 AS seed_id", "id DIV 20 AS movie_id", "0L AS mask")
+    sets, _ = audience.in_blocks(wanted, fans, rows_per_block=100)
+    assert sets.count() == 20 * 4
+    got = audience.users_outside_mask(wanted, fans, rows_per_block=100).collect()
+    assert {r.seed_id: r.users for r in got} == dict.fromkeys(range(20), 300)
+
+
 def test_audience_without_rows(spark):
     fans = spark.range(0).selectExpr("id AS user_id", "0L AS movie_id", "0L AS user_mask")
     wanted = spark.range(5).selectExpr("id AS seed_id", "0L AS movie_id", "0L AS mask")
