@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelift.operators import search as S
+from cinelift.operators.best_titles import best_titles
 from cinelift.plans import search as P
 from tests.oracle import assert_same, duck
 
@@ -132,3 +133,18 @@ def test_bounded_search_equals_scoring_every_pair(spark, sf0001, k):
     best = lambda sims: {(r.qid, r.rank): (r.movie_id, round(r.similarity, 9))
                          for r in S.top_k(sims, queries, movies, k).collect()}
     assert best(S.best_similarities(queries, index, k)) == best(S.similarities(queries, index))
+
+
+def test_common_word_returns_only_the_best_titles(spark):
+    # Every title has the word, and equal weights: all of them tie for the first places.
+    movies = spark.range(2000).selectExpr("id AS movie_id", "concat('River ', id + 10000) AS title")
+    _, queries = S.distinct_queries(spark.createDataFrame([("river",), ("river 10007",)], "text string"))
+    index = S.build_index(movies)
+    got = S.best_similarities(queries, index, 5).join(queries, "qid").collect()
+    assert sorted(r.movie_id for r in got if r.key == "river") == [0, 1, 2, 3, 4]
+    assert sorted(r.movie_id for r in got if r.key != "river") == [0, 1, 2, 3, 7]
+    # Blocks of titles have their own best ones; the best of all are among them.
+    blocks = best_titles(S.query_vectors(queries, index), index.postings, 5, words_per_block=1500)
+    assert 10 < blocks.count() <= 50
+    rows = lambda sims: sorted(S.top_k(sims, queries, movies, 5).select("qid", "rank", "movie_id").collect())
+    assert rows(blocks) == rows(S.similarities(queries, index))
