@@ -185,3 +185,17 @@ def test_nan_and_boundary_ratings(spark):
         spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
     )
     assert [r.movie_id for r in likes.collect()] == [4]
+
+
+def test_only_the_best_candidates_are_scored(spark):
+    # Three users like the same 60 movies, so every movie has 60 candidates.
+    likes = spark.range(180).selectExpr("id % 3 AS user_id", "id DIV 3 AS movie_id", "1L AS like_rows")
+    seeds = spark.range(60).withColumnRenamed("id", "seed_id")
+    counts = lift.item_like_counts(likes)
+    support = lift.co_like_support(lift.seed_fans(seeds, likes), likes, counts)
+    assert support.where("co = 3 AND n = 3 AND fans = 3").count() == 3600
+    best = lift.top_candidates(support, 10)
+    audience = seeds.selectExpr("seed_id", "3L AS audience")
+    scored = lift.score_candidates(best, audience)
+    assert {(r.rank, r.movie_id, r.score) for r in scored.collect()} == {(i + 1, i, 1.0) for i in range(10)}
+    assert scored.count() == 600
