@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelift.operators.skew import PAIRS_PER_CELL, balanced_join
-from cinelift.session import cut_lineage
 
 #: Likes, or movies of seeds, in a block: about 200 MB in a task.
 ROWS_PER_BLOCK = 1 << 22
@@ -77,10 +76,10 @@ def in_blocks(
     def cut(df: DataFrame, rows: int, by: str, block: str) -> DataFrame:
         return df.withColumn(block, F.pmod(F.xxhash64(F.lit(block), by), F.lit(rows // rows_per_block + 1)))
 
-    sets = cut_lineage(wanted.groupBy("seed_id").agg(F.bit_or("mask").alias("mask"), F.collect_list("movie_id").alias("movies")))
-    movies, likes = sets.agg(F.coalesce(F.sum(F.size("movies")), F.lit(0))).first()[0], fans.count()
+    movies, likes = wanted.where(F.col("movie_id").isNotNull()).count(), fans.count()
+    seed_blocks = cut(wanted.select("seed_id", "movie_id"), movies, "seed_id", "seed_block").drop("seed_id").distinct()
+    sets = wanted.groupBy("seed_id").agg(F.bit_or("mask").alias("mask"), F.collect_list("movie_id").alias("movies"))
     sets, fans = cut(sets, movies, "seed_id", "seed_block"), cut(fans, likes, "user_id", "user_block")
-    seed_blocks = sets.select(F.explode("movies").alias("movie_id"), "seed_block").distinct()
     every = F.sequence(F.lit(0).cast("bigint"), F.lit(likes // rows_per_block).cast("bigint"))
     return (
         sets.withColumn("user_block", F.explode(every)),
@@ -94,8 +93,8 @@ def users_outside_mask(
     """(seed_id, users): distinct users who like one of the seed's movies and share no bit with its mask.
 
     wanted: (seed_id, movie_id, mask), where the masks of a seed's rows add up and a null movie only
-    brings its mask; fans: (user_id, movie_id, user_mask), each pair once. The latter are read
-    several times, so they should be a stored table. Seeds without such users may be missing. A task
+    brings its mask; fans: (user_id, movie_id, user_mask), each pair once. Both are read several times,
+    so they should come from stored tables. Seeds without such users may be missing. A task
     holds two blocks; of a user with very many likes it gets only those on movies that its seeds want.
     """
     blocks = ["seed_block", "user_block"]
