@@ -104,6 +104,16 @@ def test_term_slicing_changes_nothing(spark, sf001):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_all_similarities_keep_columns_of_searches(spark):
+    # 2,000 titles have the word: 4,000 matches of two searches.
+    movies = spark.range(2000).selectExpr("id AS movie_id", "concat('River ', id + 10000) AS title")
+    texts = spark.createDataFrame([("river",), ("river 10007",), ("zzzz",)], "text string")
+    _, queries = S.distinct_queries(texts)
+    got = S.similarities(queries.withColumn("asked", F.col("key")), S.build_index(movies))
+    assert got.columns == ["qid", "asked", "movie_id", "similarity"]
+    assert {r.asked: r["count"] for r in got.groupBy("asked").count().collect()} == {"river": 2000, "river 10007": 2000}
+
+
 def test_title_terms_edge_cases(spark):
     rows = [(1, "Café of the Night (1987) "), (2, None), (3, "Night-Owl"), (4, "a b cd e fg")]
     df = spark.createDataFrame(rows, "movie_id long, title string")
