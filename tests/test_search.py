@@ -1,8 +1,10 @@
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from cinelift.functions.text import terms_of
 from cinelift.operators import search as S
 from cinelift.operators.best_titles import best_titles
 from cinelift.plans import search as P
@@ -145,6 +147,16 @@ def test_bounded_search_equals_scoring_every_pair(spark, sf0001, k):
     assert best(S.best_similarities(queries, index, k)) == best(S.similarities(queries, index))
 
 
+def test_words_of_a_very_long_search_are_paired_in_one_pass(spark):
+    # Made up for the test. Splitting the text anew for each of its words would take minutes.
+    text = " ".join(f"w{i}" for i in range(60_000))
+    df = spark.createDataFrame([(text,)], "text string")
+    start = time.monotonic()
+    n, last = df.select(terms_of(F.split("text", " ")).alias("t")).select(F.size("t"), F.element_at("t", -1)).first()
+    assert (n, last) == (119_999, "w59998 w59999")
+    assert time.monotonic() - start < 30
+
+
 def test_common_word_returns_only_the_best_titles(spark):
     # Every title has the word, and equal weights: all of them tie for the first places.
     movies = spark.range(2000).selectExpr("id AS movie_id", "concat('River ', id + 10000) AS title")
