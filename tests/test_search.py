@@ -147,6 +147,20 @@ def test_bounded_search_equals_scoring_every_pair(spark, sf0001, k):
     assert best(S.best_similarities(queries, index, k)) == best(S.similarities(queries, index))
 
 
+@pytest.mark.parametrize("k", [1, 5])
+@pytest.mark.parametrize("long_list", [2, 20])
+def test_titles_reached_by_common_words_alone_are_found(spark, sf0001, k, long_list):
+    movies = P.tables.movies(spark, sf0001)
+    index = S.build_index(movies)
+    titles = [r.title for r in movies.where("title IS NOT NULL").orderBy("movie_id").limit(120).collect()]
+    # Made up for the test: words in another order, so that no pair of words matches, and texts of many titles.
+    asked = [" ".join(reversed(t.split())) for t in titles] + [" ".join(titles[i : i + 40]) for i in range(0, 120, 10)]
+    _, queries = S.distinct_queries(spark.createDataFrame([(t,) for t in ["the", "of the", *asked]], "text string"))
+    got = best_titles(S.query_vectors(queries, index), index.postings, k, long_list=long_list)
+    rows = lambda sims: sorted(S.top_k(sims, queries, movies, k, pad=False).select("qid", "rank", "movie_id").collect())
+    assert rows(got) == rows(S.similarities(queries, index))
+
+
 def test_words_of_a_very_long_search_are_paired_in_one_pass(spark):
     # Made up for the test. Splitting the text anew for each of its words would take minutes.
     text = " ".join(f"w{i}" for i in range(60_000))
